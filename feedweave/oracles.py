@@ -1,0 +1,61 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each constant computes a job's result from the stored tables, registered as
+views under their names. Tests compare the Spark job with it. Jobs that read
+XML have no entry: DuckDB has no XML functions.
+"""
+
+# Typed publishers: `publishers:` keys whose pubid is an optional sign and digits.
+PUBLISHER_SCAN = r"""
+SELECT substr(key, 12) AS feed_id,
+       TRY_CAST(fields['pubid'] AS INTEGER) AS pub_id,
+       fields['originator'] AS originator, fields['url'] AS url, fields['cat'] AS cat,
+       fields['api_url'] AS api_url, fields['feedType'] AS feed_type, fields['source'] AS source,
+       fields['sourceType'] AS source_type, fields['phaseType'] AS phase_type,
+       fields['updateCheckType'] AS update_check_type, fields['itemElement'] AS item_element,
+       fields['itemOutRoot'] AS item_out_root, fields['itemNamespace'] AS item_namespace,
+       fields['reSortOrder'] AS sort_order, fields['credential_ref'] AS credential_ref
+FROM registry
+WHERE starts_with(key, 'publishers:')
+  AND regexp_full_match(coalesce(fields['pubid'], ''), '[+-]?[0-9]+')
+  AND TRY_CAST(fields['pubid'] AS INTEGER) IS NOT NULL
+"""
+
+# Subscriptions with at least three key segments.
+SUBSCRIBER_SCAN = r"""
+SELECT key AS subscriber_key,
+       string_split(key, ':')[2:] AS segments,
+       fields['type'] AS type, fields['name'] AS name, fields['api_url'] AS api_url,
+       fields['userid'] AS user_id,
+       CASE WHEN regexp_full_match(coalesce(fields['catid'], ''), '[+-]?[0-9]+')
+            THEN TRY_CAST(fields['catid'] AS INTEGER) END AS cat_id,
+       fields['catname'] AS cat_name, fields['accessType'] AS access_type,
+       fields['credential_ref'] AS credential_ref
+FROM registry
+WHERE starts_with(key, 'subscribers:') AND len(string_split(key, ':')) >= 3
+"""
+
+# Tag taxonomy keys `taxonomy:{type}:{name}:{feed_type}:tag:{subject}`.
+TAXONOMY_SCAN = r"""
+SELECT regexp_extract(key, '^taxonomy:([^:]*):([^:]*):([^:]*):tag:(.*)$', 1) AS type,
+       regexp_extract(key, '^taxonomy:([^:]*):([^:]*):([^:]*):tag:(.*)$', 2) AS name,
+       regexp_extract(key, '^taxonomy:([^:]*):([^:]*):([^:]*):tag:(.*)$', 3) AS feed_type,
+       regexp_extract(key, '^taxonomy:([^:]*):([^:]*):([^:]*):tag:(.*)$', 4) AS subject,
+       fields['id'] AS raw_id,
+       CASE WHEN regexp_full_match(coalesce(fields['id'], ''), '[+-]?[0-9]+')
+            THEN TRY_CAST(fields['id'] AS INTEGER) END AS tag_id
+FROM registry
+WHERE regexp_matches(key, '^taxonomy:[^:]*:[^:]*:[^:]*:tag:')
+"""
+
+# MD5 of every distinct poll body.
+CONTENT_HASH = r"""
+SELECT DISTINCT feed_id, poll_ts, md5(body) AS md5 FROM feed_polls
+"""
+
+ORACLES = {
+    "publisher_scan": PUBLISHER_SCAN,
+    "subscriber_scan": SUBSCRIBER_SCAN,
+    "taxonomy_scan": TAXONOMY_SCAN,
+    "content_hash": CONTENT_HASH,
+}
