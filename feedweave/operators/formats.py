@@ -28,12 +28,28 @@ from feedweave.functions.text import (
 ATOM_ENTRY = f"{{{X.ATOM}}}entry"
 AP_WIRE_PREFIX = "urn:publicid:ap.org:"
 
-E = F.lit("")
-EMPTY_STRINGS = F.array().cast("array<string>")
+
+
+def _e() -> Column:
+    return F.lit("")
+
+
+def _no_strings() -> Column:
+    return F.array().cast("array<string>")
+
+
+def _null() -> Column:
+    return F.lit(None).cast("string")
+
+
+def _no_images() -> Column:
+    return F.array().cast(
+        "array<struct<type:string,source:string,guid:string,name:string,title:string,caption:string,credit:string>>"
+    )
 
 
 def _s(c: Column) -> Column:
-    return F.coalesce(c, E)
+    return F.coalesce(c, _e())
 
 
 # ---------------------------------------------------------------------------
@@ -46,7 +62,7 @@ def _pointer(guid: Column, d: Column) -> Column:
         _s(d["atom_content"]).alias("title"),
         _s(d["atom_updated"]).alias("token"),
         _s(d["enclosure"]).alias("link"),
-        F.coalesce(d["subjects"], EMPTY_STRINGS).alias("subjects"),
+        F.coalesce(d["subjects"], _no_strings()).alias("subjects"),
     )
 
 
@@ -72,25 +88,25 @@ def _ap_story(d: Column) -> Column:
     return _story(
         ns(_s(d["mgmt_id"])),
         ns(_s(d["mgmt_seq"])),
-        F.when(entry, _s(d["nitf_hl1"])).otherwise(E),
+        F.when(entry, _s(d["nitf_hl1"])).otherwise(_e()),
         _s(d["article_link"]),
-        F.coalesce(d["subjects"], EMPTY_STRINGS),
+        F.coalesce(d["subjects"], _no_strings()),
     )
 
 
 def _apv_story(d: Column) -> Column:
     bare = d["root"] == F.lit("nitf")
-    hl1 = F.when(bare, _s(d["nitf_hl1"])).otherwise(E)
-    norm = F.when(bare, _s(d["nitf_norm"])).otherwise(E)
-    return _story(headline_guid(norm, hl1), E, hl1, E, EMPTY_STRINGS)
+    hl1 = F.when(bare, _s(d["nitf_hl1"])).otherwise(_e())
+    norm = F.when(bare, _s(d["nitf_norm"])).otherwise(_e())
+    return _story(headline_guid(norm, hl1), _e(), hl1, _e(), _no_strings())
 
 
 STORY_MAPPINGS: dict[str, Callable[[Column], Column]] = {
     "AP": _ap_story,
     "APV": _apv_story,
-    "RSS": lambda d: _story(_s(d["guid"]), E, _s(d["title"]), E, EMPTY_STRINGS),
-    "GenericXML": lambda d: _story(_s(d["cid"]), E, _s(d["headline"]), E, EMPTY_STRINGS),
-    "Migration": lambda d: _story(ns(_s(d["article_uid"])), E, _s(d["heading"]), E, EMPTY_STRINGS),
+    "RSS": lambda d: _story(_s(d["guid"]), _e(), _s(d["title"]), _e(), _no_strings()),
+    "GenericXML": lambda d: _story(_s(d["cid"]), _e(), _s(d["headline"]), _e(), _no_strings()),
+    "Migration": lambda d: _story(ns(_s(d["article_uid"])), _e(), _s(d["heading"]), _e(), _no_strings()),
 }
 
 
@@ -113,13 +129,13 @@ def article_body(p: Column, normalize: bool = True) -> tuple[Column, Column]:
     paragraph, followed by `HEADLINES ONLY` when there is an hl2.
     """
     f = ns if normalize else (lambda c: c)
-    paras = F.coalesce(p["paragraphs"], EMPTY_STRINGS)
-    hl2s = F.coalesce(p["block_hl2"], EMPTY_STRINGS)
+    paras = F.coalesce(p["paragraphs"], _no_strings())
+    hl2s = F.coalesce(p["block_hl2"], _no_strings())
     has_hl2 = F.coalesce(p["has_hl2"], F.lit(False))
     body = F.array_join(F.transform(paras, lambda t: _wrap_p(f(t))), "")
-    heads = F.when(has_hl2, F.array_join(F.transform(hl2s, lambda t: _wrap_p(f(t))), "")).otherwise(E)
-    first = F.when(F.size(paras) > 0, f(paras[0])).otherwise(E)
-    excerpt = F.concat(first, F.when(has_hl2, F.lit("HEADLINES ONLY")).otherwise(E))
+    heads = F.when(has_hl2, F.array_join(F.transform(hl2s, lambda t: _wrap_p(f(t))), "")).otherwise(_e())
+    first = F.when(F.size(paras) > 0, f(paras[0])).otherwise(_e())
+    excerpt = F.concat(first, F.when(has_hl2, F.lit("HEADLINES ONLY")).otherwise(_e()))
     return F.concat(body, heads), excerpt
 
 
@@ -138,7 +154,7 @@ def _nitf_images(p: Column, with_guid: bool, normalize: bool) -> Column:
             (ns(_s(ph["guid"])) if with_guid else F.lit(None).cast("string")).alias("guid"),
             name.alias("name"),
             _image_title(name).alias("title"),
-            F.array_join(F.transform(F.coalesce(ph["captions"], EMPTY_STRINGS), lambda c: _wrap_p(ns(c))), "").alias("caption"),
+            F.array_join(F.transform(F.coalesce(ph["captions"], _no_strings()), lambda c: _wrap_p(ns(c))), "").alias("caption"),
             f(_s(ph["credit"])).alias("credit"),
         )
 
@@ -154,16 +170,12 @@ def _post(guid, sequence, date, modified, title, byline, source, content, excerp
     )
 
 
-NULL_S = F.lit(None).cast("string")
-NO_IMAGES = F.array().cast(
-    "array<struct<type:string,source:string,guid:string,name:string,title:string,caption:string,credit:string>>"
-)
 
 
 def _ap_post(d: Column, p: Column) -> Column:
     content, excerpt = article_body(p, normalize=True)
     return _post(
-        ns(_s(d["mgmt_id"])), to_int(ns(_s(d["mgmt_seq"]))), nitf_date(p["norm"]), NULL_S,
+        ns(_s(d["mgmt_id"])), to_int(ns(_s(d["mgmt_seq"]))), nitf_date(p["norm"]), _null(),
         ns(_s(p["hl1"])), ns(_s(p["byline"])), ns(_s(p["distributor"])), content, excerpt,
         _nitf_images(p, with_guid=True, normalize=True),
     )
@@ -173,33 +185,33 @@ def _apv_post(d: Column, p: Column) -> Column:
     content, excerpt = article_body(p, normalize=False)
     story = _apv_story(d)
     return _post(
-        story["guid"], F.lit(None), nitf_date(p["norm"]), NULL_S, _s(p["hl1"]), _s(p["byline"]),
+        story["guid"], F.lit(None), nitf_date(p["norm"]), _null(), _s(p["hl1"]), _s(p["byline"]),
         _s(p["distributor"]), content, excerpt, _nitf_images(p, with_guid=False, normalize=False),
     )
 
 
 def _rss_post(d: Column, p: Column) -> Column:
     content = _s(p["description"])
-    return _post(_s(d["guid"]), F.lit(None), NULL_S, NULL_S, _s(d["title"]), NULL_S, NULL_S,
-                 content, before(content, "25"), NO_IMAGES)
+    return _post(_s(d["guid"]), F.lit(None), _null(), _null(), _s(d["title"]), _null(), _null(),
+                 content, before(content, "25"), _no_images())
 
 
 def _generic_post(d: Column, p: Column) -> Column:
     return _post(_s(d["cid"]), F.lit(None), _s(p["first_pub"]), _s(p["created"]), _s(d["headline"]),
-                 NULL_S, NULL_S, _s(p["body"]), _s(p["abstract"]), NO_IMAGES)
+                 _null(), _null(), _s(p["body"]), _s(p["abstract"]), _no_images())
 
 
 def _migration_post(d: Column, p: Column) -> Column:
     def one(img):
         uid = ns(_s(img["asset_uid"]))
         return F.struct(
-            NULL_S.alias("type"), ns(_s(img["imagepath"])).alias("source"), uid.alias("guid"),
+            _null().alias("type"), ns(_s(img["imagepath"])).alias("source"), uid.alias("guid"),
             uid.alias("name"), uid.alias("title"), ns(_s(img["caption"])).alias("caption"),
-            NULL_S.alias("credit"),
+            _null().alias("credit"),
         )
 
     return _post(
-        ns(_s(d["article_uid"])), F.lit(0), ns(_s(p["startdate"])), NULL_S, ns(_s(d["heading"])),
+        ns(_s(d["article_uid"])), F.lit(0), ns(_s(p["startdate"])), _null(), ns(_s(d["heading"])),
         ns(_s(p["byline"])), ns(_s(p["siteid"])), ns(_s(p["body"])), ns(_s(p["summary"])),
         F.transform(F.coalesce(p["images"], F.array()), one),
     )

@@ -151,3 +151,9 @@ def xml_field(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
     )
     return parsed.filter(F.col("d.error").isNull()).select("feed_id", "poll_ts", "pos", F.col("d.any_seq").alias("seq"))
+
+
+# Reference SQL (DuckDB): MD5 of every distinct poll body.
+POLL_BODY_MD5_SQL = r"""
+SELECT DISTINCT feed_id, poll_ts, md5(body) AS md5 FROM feed_polls
+"""
