@@ -280,3 +280,45 @@ def update_posts(spark: SparkSession, data_dir: str, republish: bool = True) ->
         "delivered_key", *ITEM_KEY, F.col("ledger_post_id").alias("post_id"),
         F.concat(F.col("api_url"), F.lit("posts/"), F.col("ledger_post_id").cast("string")).alias("endpoint"),
     )
+
+
+def media_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The image waves still to send: uploads of new images, then featured image and media details.
+
+    Uploads go to `{api_url}media/` for images not yet in the image ledger.
+    For logged successful uploads, the post's first upload becomes its
+    featured image unless that was already set, and every upload whose media
+    details were not set gets its author, title, date, caption and post.
+    """
+    f = dflow(spark, data_dir)
+    imgs = f.images().join(
+        f.creates.select("delivered_key", "subscriber_key", F.col("api_url").alias("site_api")), "delivered_key"
+    )
+    key = F.when(F.coalesce(F.col("guid"), F.lit("")) != "", F.col("guid")).otherwise(F.col("source"))
+    imgs = imgs.withColumn("image_key", key).filter(F.coalesce(F.col("image_key"), F.lit("")) != "")
+    done = f.d.table("image_ledger").select("delivered_key", F.col("guid").alias("image_key"))
+    uploads = imgs.join(done, ["delivered_key", "image_key"], "left_anti").select(
+        "delivered_key", F.lit("upload_media").alias("step"), F.lit("POST").alias("method"),
+        F.concat(F.col("site_api"), F.lit("media/")).alias("endpoint"),
+        F.to_json(F.struct("source", "name", "image_key", "featured")).alias("body"),
+    )
+    log = f.d.table("delivery_log")
+    finals = delivery.classify(delivery.final_responses(log))
+    up = finals.filter((F.col("step") == "upload_media") & F.col("ok")).withColumn("media_id", F.col("id"))
+    featured_done = finals.filter((F.col("step") == "set_featured") & F.col("ok")).select("delivered_key").distinct()
+    media_done = finals.filter((F.col("step") == "update_media") & F.col("ok")).select(
+        "delivered_key", F.regexp_extract("endpoint", r"media/([0-9]+)$", 1).alias("media_id")
+    )
+    posts = f.post_ledger.select("delivered_key", "post_id", "location", "title")
+    first_up = up.groupBy("delivered_key").agg(F.min_by("media_id", F.struct("sent_ts", "log_id")).alias("media_id"))
+    featured = first_up.join(featured_done, "delivered_key", "left_anti").join(posts, "delivered_key").select(
+        "delivered_key", F.lit("set_featured").alias("step"), F.lit("POST").alias("method"),
+        F.col("location").alias("endpoint"),
+        F.to_json(F.struct(F.col("media_id").cast("bigint").alias("featured_media"))).alias("body"),
+    )
+    details = up.join(media_done, ["delivered_key", "media_id"], "left_anti").join(posts, "delivered_key").select(
+        "delivered_key", F.lit("update_media").alias("step"), F.lit("POST").alias("method"),
+        F.regexp_replace(F.col("endpoint"), "media/$", F.concat(F.lit("media/"), F.col("media_id"))).alias("endpoint"),
+        F.to_json(F.struct(F.col("title"), F.col("post_id").alias("post"))).alias("body"),
+    )
+    return uploads.unionByName(featured).unionByName(details)

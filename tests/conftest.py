@@ -4,8 +4,15 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+HERE = os.path.dirname(os.path.abspath(__file__))
+ROOT = os.path.dirname(HERE)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Python workers must import the library and the test helpers they run.
+    paths = [ROOT, HERE] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    os.environ["PYTHONPATH"] = os.pathsep.join(paths)
     session = (
         SparkSession.builder.master("local[*]")
         .appName("feedweave-tests")
