@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweave import workspace
-from feedweave.operators import ingest
+from feedweave.operators import changes, ingest
 from feedweave.sources import registry as reg
 from feedweave.sources.errors import union_errors
+from feedweave.sources.state import STATE_TABLES, StateStore
 from feedweave.sources.tables import read_table
 
 ARROW_BATCH_ROWS = 256
@@ -31,15 +32,21 @@ def tune(spark: SparkSession) -> None:
 
 
 class Deployment:
-    def __init__(self, spark: SparkSession, data_dir: str, polls: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, polls: DataFrame | None = None,
+                 state: StateStore | None = None, feed_gate: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self._polls = polls
+        self.state = state
+        self.feed_gate = feed_gate
         tune(spark)
 
     def table(self, name: str) -> DataFrame:
+        """A stored table: polls given to this run, the current state version, or the stored file."""
         if name == "feed_polls" and self._polls is not None:
             return self._polls
+        if self.state is not None and name in STATE_TABLES:
+            return self.state.current(name)
         return read_table(self.spark, self.data_dir, name)
 
     @cached_property
@@ -73,10 +80,36 @@ class Deployment:
         errors = workspace.materialize(s.errors, self.spark, "poll-errors")
         return ingest.Split(rows=rows, errors=errors)
 
+    @cached_property
+    def feed_changes(self) -> DataFrame:
+        """Each valid poll's fingerprint judged against the feed's previous one (stored, then arrivals)."""
+        stored = self.table("feed_state").select(
+            F.col("feed_key").alias("feed_id"), F.col("md5").alias("stored_value")
+        )
+        return changes.previous_values(self.split.polls, "feed_id", ["poll_ts"], "fingerprint", stored)
+
+    def next_feed_state(self) -> DataFrame:
+        """feed_state with each polled feed's fingerprint of its last valid poll."""
+        last = self.split.polls.groupBy("feed_id").agg(F.max_by("fingerprint", "poll_ts").alias("new_md5"))
+        state = self.table("feed_state")
+        merged = state.join(last, state.feed_key == last.feed_id, "full_outer")
+        return merged.select(
+            F.coalesce("feed_key", "feed_id").alias("feed_key"), F.coalesce("new_md5", "md5").alias("md5")
+        )
+
+    @property
+    def released_items(self) -> DataFrame:
+        """Items of valid polls; with the feed gate on, only those of new or changed polls."""
+        items = self.split.items
+        if self.feed_gate:
+            changed = self.feed_changes.filter(F.col("status") != changes.UNCHANGED).select("feed_id", "poll_ts")
+            items = items.join(changed, ["feed_id", "poll_ts"], "left_semi")
+        return items
+
     @property
     def items(self) -> DataFrame:
-        """Items of valid polls with their publisher's settings."""
-        return self.split.items.join(
+        """Released items with their publisher's settings."""
+        return self.released_items.join(
             self.publishers.select(
                 "feed_id", "feed_type", "phase_type", "source", "source_type",
                 "item_element", "item_out_root", "cat", "url", "update_check_type",
@@ -87,7 +120,3 @@ class Deployment:
     def errors(self, *frames: DataFrame) -> DataFrame:
         return union_errors(*frames)
 
-
-def route_of(phase_type) -> "F.Column":
-    p = F.lower(F.col(phase_type) if isinstance(phase_type, str) else phase_type)
-    return F.when(p == "singlephase", F.lit("inline")).when(p == "multiphase", F.lit("pointer"))

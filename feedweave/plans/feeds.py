@@ -10,27 +10,9 @@ from feedweave.operators import changes
 from feedweave.plans.context import Deployment
 
 
-def feed_changes(d: Deployment) -> DataFrame:
-    """Each valid poll's fingerprint judged against the feed's previous one (stored, then arrivals)."""
-    polls = d.split.polls
-    stored = d.table("feed_state").select(F.col("feed_key").alias("feed_id"), F.col("md5").alias("stored_value"))
-    return changes.previous_values(polls, "feed_id", ["poll_ts"], "fingerprint", stored)
-
-
-def next_feed_state(d: Deployment) -> DataFrame:
-    """feed_state with each polled feed's fingerprint of its last valid poll."""
-    polls = d.split.polls
-    last = polls.groupBy("feed_id").agg(F.max_by("fingerprint", "poll_ts").alias("new_md5"))
-    state = d.table("feed_state")
-    merged = state.join(last, state.feed_key == last.feed_id, "full_outer")
-    return merged.select(
-        F.coalesce("feed_key", "feed_id").alias("feed_key"), F.coalesce("new_md5", "md5").alias("md5")
-    )
-
-
 def content_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid poll marked new, updated or unchanged against the feed's previous fingerprint."""
-    c = feed_changes(Deployment(spark, data_dir))
+    c = Deployment(spark, data_dir).feed_changes
     return c.select("feed_id", "poll_ts", "status", F.col("prev_value").alias("old_value"),
                     F.col("fingerprint").alias("new_value"))
 
@@ -38,6 +20,6 @@ def content_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def changed_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """All items of polls whose fingerprint is new or updated; the latest fingerprint is stored."""
     d = Deployment(spark, data_dir)
-    changed = feed_changes(d).filter(F.col("status") != changes.UNCHANGED).select("feed_id", "poll_ts")
-    workspace.materialize(next_feed_state(d), spark, "feed_state")
+    changed = d.feed_changes.filter(F.col("status") != changes.UNCHANGED).select("feed_id", "poll_ts")
+    workspace.materialize(d.next_feed_state(), spark, "feed_state")
     return d.split.items.join(changed, ["feed_id", "poll_ts"], "left_semi").select("feed_id", "poll_ts", "pos")

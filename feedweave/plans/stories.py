@@ -22,6 +22,7 @@ from feedweave.operators import changes, formats, routing
 from feedweave.plans.context import Deployment
 from feedweave.plans.ingest import rewritten
 from feedweave.sources.errors import append_errors, error_rows, union_errors
+from feedweave.sources.state import upsert_fields
 
 ARRIVAL = ["poll_ts", "feed_id", "pos"]
 ITEM_KEY = ["feed_id", "poll_ts", "pos"]
@@ -121,20 +122,12 @@ class StoryFlow:
 
     def pointer_updates(self) -> DataFrame:
         """Field-level upsert of content state with the pointer fields of passing pointers."""
-        updates = self.passing_pointers.withColumn("link", F.trim(F.col("link")))
-        last = updates.groupBy(F.col("pointer_key").alias("content_key")).agg(
-            F.max_by(F.struct("token", "title", "link"), F.struct(*ARRIVAL)).alias("u")
-        )
-        state = self.content_state
-        merged = state.join(last, "content_key", "full_outer")
-        has = F.col("u").isNotNull()
-        return merged.select(
-            "content_key", "md5", F.when(has, F.col("u.title")).otherwise(F.col("title")).alias("title"),
-            "view_uri",
-            F.when(has, F.col("u.token")).otherwise(F.col("update_token")).alias("update_token"),
-            F.when(has, F.col("u.link")).otherwise(F.col("source_url")).alias("source_url"),
-            "feeds",
+        updates = self.passing_pointers.select(
+            F.col("pointer_key").alias("content_key"), *ARRIVAL,
+            F.col("token").alias("update_token"), "title", F.trim(F.col("link")).alias("source_url"),
         )
+        return upsert_fields(self.content_state, updates, "content_key", ARRIVAL,
+                             ["update_token", "title", "source_url"])
 
     # -- story documents -----------------------------------------------------
 
@@ -207,15 +200,18 @@ class StoryFlow:
         return error_rows(bad, "story", F.lit("story has an empty guid"),
                           feed_key=F.col("feed_id"), poll_ts=F.col("poll_ts"))
 
-    def provenance(self) -> DataFrame:
-        """New content_state version: latest hash, title and view link, and feed category map."""
+    def provenance(self, base: DataFrame | None = None) -> DataFrame:
+        """New content_state version: latest hash, title and view link, and feed category map.
+
+        `base` is the content state to build on (default: the stored one).
+        """
         c = self.changed
         order = F.struct(*ARRIVAL)
         last = c.groupBy("content_key").agg(
             F.max_by(F.struct("md5", F.col("story.title").alias("title"),
                               F.col("story.view_uri").alias("view_uri")), order).alias("a")
         )
-        stored = self.content_state
+        stored = self.content_state if base is None else base
         entries = c.select(
             "content_key", slugify("cat").alias("k"), F.col("url").alias("v"),
             F.struct(F.lit(1).alias("r"), *[F.col(x) for x in ARRIVAL]).alias("o"),
