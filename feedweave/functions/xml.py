@@ -145,6 +145,7 @@ SPLIT_SCHEMA = T.StructType(
     [
         T.StructField("feed_id", T.StringType()),
         T.StructField("poll_ts", T.TimestampType()),
+        T.StructField("landed_ts", T.TimestampType()),
         T.StructField("error", T.StringType()),
         T.StructField("n_items", T.IntegerType()),
         T.StructField("fingerprint", T.StringType()),
@@ -157,7 +158,7 @@ SPLIT_SCHEMA = T.StructType(
 
 
 def split_polls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """mapInPandas body over (feed_id, poll_ts, body, item_element, item_namespace, reverse).
+    """mapInPandas body over (feed_id, poll_ts, landed_ts, body, item_element, item_namespace, reverse).
 
     Output rows follow SPLIT_SCHEMA: one row per item, with its document
     position `doc_pos` and processing position `pos` (reversed when the
@@ -175,16 +176,16 @@ def split_polls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for c, v in zip(cols, values):
                 out[c].append(v)
 
-        for fid, ts, body, element, ns, reverse in zip(
-            pdf["feed_id"], pdf["poll_ts"], pdf["body"], pdf["item_element"],
+        for fid, ts, landed, body, element, ns, reverse in zip(
+            pdf["feed_id"], pdf["poll_ts"], pdf["landed_ts"], pdf["body"], pdf["item_element"],
             pdf["item_namespace"], pdf["reverse"],
         ):
             if not isinstance(element, str) or element == "":
-                emit(fid, ts, "publisher has no itemElement", None, None, None, None, None, None)
+                emit(fid, ts, landed, "publisher has no itemElement", None, None, None, None, None, None)
                 continue
             err, items = split_items(body, element, ns if isinstance(ns, str) else None)
             if err is not None:
-                emit(fid, ts, err, None, None, None, None, None, None)
+                emit(fid, ts, landed, err, None, None, None, None, None, None)
                 continue
             n = len(items)
             order = range(n - 1, -1, -1) if reverse is True else range(n)
@@ -193,10 +194,10 @@ def split_polls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 digest.update(items[i][0].encode("utf-8"))
             fingerprint = digest.hexdigest()
             if n == 0:
-                emit(fid, ts, None, 0, fingerprint, None, None, None, None)
+                emit(fid, ts, landed, None, 0, fingerprint, None, None, None, None)
             for doc_pos, (src, item) in enumerate(items):
                 pos = n - 1 - doc_pos if reverse is True else doc_pos
-                emit(fid, ts, None, n, fingerprint, doc_pos, pos, src, item)
+                emit(fid, ts, landed, None, n, fingerprint, doc_pos, pos, src, item)
         frame = pd.DataFrame(out, columns=cols)
         for c in ("n_items", "doc_pos", "pos"):
             frame[c] = frame[c].astype("Int32")

@@ -44,15 +44,16 @@ class Split:
         r = self.rows
         return r.filter(
             r.error.isNull() & (r.doc_pos.isNull() | (r.doc_pos == 0))
-        ).select("feed_id", "poll_ts", "n_items", "fingerprint")
+        ).select("feed_id", "poll_ts", "landed_ts", "n_items", "fingerprint")
 
 
-def split_polls(polls: DataFrame, publishers: DataFrame) -> Split:
+def split_polls(polls: DataFrame, publishers: DataFrame, dedupe: bool = True) -> Split:
     """Validate and split polls into items.
 
     `publishers` is the typed publisher table (small; joined by broadcast).
     Error stages: `publisher` (no typed publisher), `fetch` (non-2xx status),
-    `parse` (null or malformed body).
+    `parse` (null or malformed body). `dedupe=False` when the caller already
+    dropped repeated polls (a stream does so with its own state).
     """
     pubs = publishers.select(
         "feed_id",
@@ -61,14 +62,14 @@ def split_polls(polls: DataFrame, publishers: DataFrame) -> Split:
         "item_namespace",
         (F.col("sort_order") == F.lit("reverse")).alias("reverse"),
     )
-    p = distinct_polls(polls.select("feed_id", "poll_ts", "status", "body")).join(
-        pubs, "feed_id", "left"
-    )
+    landed = F.col("landed_ts") if "landed_ts" in polls.columns else F.lit(None).cast("timestamp").alias("landed_ts")
+    base = polls.select("feed_id", "poll_ts", landed, "status", "body")
+    p = (distinct_polls(base) if dedupe else base).join(pubs, "feed_id", "left")
     no_pub = p.filter(F.col("has_publisher").isNull())
     bad_status = p.filter(F.col("has_publisher") & ~F.coalesce(is_success(F.col("status")), F.lit(False)))
     to_parse = p.filter(F.col("has_publisher") & is_success(F.col("status")))
     rows = to_parse.select(
-        "feed_id", "poll_ts", "body", "item_element", "item_namespace",
+        "feed_id", "poll_ts", "landed_ts", "body", "item_element", "item_namespace",
         F.coalesce(F.col("reverse"), F.lit(False)).alias("reverse"),
     ).mapInPandas(X.split_polls, X.SPLIT_SCHEMA)
     errors = union_errors(

@@ -73,10 +73,14 @@ def syndicate(
     feed_state = resets.apply_resets(feed_state, wanted, "feed", "feed_key", ["md5"])
     content = resets.apply_resets(content, wanted, "content", "content_key", ["md5", "update_token"])
 
-    feed_state = store.commit("feed_state", feed_state, batch_id)
-    content = store.commit("content_state", content, batch_id)
+    store.stage("feed_state", feed_state, batch_id)
+    store.stage("content_state", content, batch_id)
+    store.commit(batch_id, ["feed_state", "content_state"])
     append_errors(errors, spark)
-    return PassResult(requests=requests, errors=errors, feed_state=feed_state, content_state=content)
+    return PassResult(
+        requests=requests, errors=errors,
+        feed_state=store.read("feed_state", batch_id), content_state=store.read("content_state", batch_id),
+    )
 
 
 def syndicate_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,20 +14,23 @@ from feedweave.functions.text import json_field
 from feedweave.sources.transport import Transport, host_of, send
 
 
-def feed_fetch(publishers: DataFrame, transport: Transport) -> DataFrame:
+def feed_fetch(publishers: DataFrame, transport: Transport, transport_columns: tuple[str, ...] = ()) -> DataFrame:
     """One GET per publisher feed, landed as feed poll rows (feed_polls schema).
 
     A failed fetch lands too, with its status, so ingest records it as an
-    error row and the next poll retries.
+    error row and the next poll retries. `transport_columns` are extra
+    publisher columns handed to the transport with each request.
     """
     reqs = publishers.select(
         F.col("feed_id").alias("request_id"), F.lit("GET").alias("method"), F.col("url"),
         F.lit(None).cast("string").alias("body"), "credential_ref", host_of("url").alias("host"),
+        *transport_columns,
     )
     resp = send(reqs, transport, attempts=1)
     return resp.select(
         F.col("request_id").alias("feed_id"), F.col("sent_ts").alias("poll_ts"),
-        F.current_timestamp().alias("landed_ts"), F.col("code").alias("status"), F.col("result").alias("body"),
+        F.greatest(F.current_timestamp(), F.col("sent_ts")).alias("landed_ts"), F.col("code").alias("status"),
+        F.col("result").alias("body"),
     )
 
 
@@ -55,12 +58,12 @@ def media_fetch(images: DataFrame, transport: Transport) -> DataFrame:
                        F.col("content").alias("content"))
 
 
-def post_readback(ledger: DataFrame, transport: Transport) -> DataFrame:
+def post_readback(ledger: DataFrame, transport: Transport, transport_columns: tuple[str, ...] = ()) -> DataFrame:
     """Read delivered posts back from their sites as id, location and body."""
     reqs = ledger.filter(F.col("location").isNotNull()).select(
         F.col("delivered_key").alias("request_id"), F.lit("GET").alias("method"), F.col("location").alias("url"),
         F.lit(None).cast("string").alias("body"), F.lit(None).cast("string").alias("credential_ref"),
-        host_of("location").alias("host"),
+        host_of("location").alias("host"), *transport_columns,
     )
     resp = send(reqs, transport, attempts=1)
     ok = resp.filter((F.col("code") >= 200) & (F.col("code") < 300))

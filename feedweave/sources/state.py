@@ -34,6 +34,8 @@ COMMITS = T.StructType(
 
 
 class StateStore:
+    """Versioned tables under `root`; see the module docstring for the commit protocol."""
+
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
         self.spark = spark
         self.root = root
@@ -55,27 +57,36 @@ class StateStore:
         return None if row is None else row[0]
 
     def committed(self, name: str, version: int) -> bool:
-        return self.commits().filter((F.col("name") == name) & (F.col("version") == version)).limit(1).count() > 0
+        found = self.commits().filter((F.col("name") == name) & (F.col("version") == version))
+        return found.limit(1).count() > 0
 
     def path(self, name: str, version: int) -> str:
         return os.path.join(self.root, name, f"v={version:012d}")
 
-    def current(self, name: str) -> DataFrame:
+    def current(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """Newest committed version of `name` (resolved now), else the seed table, else empty."""
+        schema = schema or schemas.TABLES[name]
         v = self.latest(name)
         if v is None:
-            if self.seed_dir is None:
-                return self.spark.createDataFrame([], schemas.TABLES[name])
-            return read_table(self.spark, self.seed_dir, name)
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name, v))
-
-    def commit(self, name: str, df: DataFrame, version: int) -> DataFrame:
-        """Write `df` as version `version` of `name` and commit it; a committed version is kept."""
-        if not self.committed(name, version):
-            df.select(*schemas.TABLES[name].fieldNames()).write.mode("overwrite").parquet(self.path(name, version))
-            self.spark.createDataFrame([(name, version)], "name string, version bigint").withColumn(
-                "committed_at", F.current_timestamp()
-            ).write.mode("append").parquet(self._commits_path())
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name, version))
+            if self.seed_dir is not None and name in schemas.TABLES:
+                return read_table(self.spark, self.seed_dir, name)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name, v))
+
+    def stage(self, name: str, df: DataFrame, version: int, schema: T.StructType | None = None) -> None:
+        """Write version `version` of `name`; readers ignore it until it is committed."""
+        schema = schema or schemas.TABLES[name]
+        df.select(*schema.fieldNames()).write.mode("overwrite").parquet(self.path(name, version))
+
+    def commit(self, version: int, names: list[str]) -> None:
+        """Make the staged versions of all `names` visible at once (one appended file)."""
+        rows = [(n, version) for n in names]
+        self.spark.createDataFrame(rows, "name string, version bigint").withColumn(
+            "committed_at", F.current_timestamp()
+        ).coalesce(1).write.mode("append").parquet(self._commits_path())
+
+    def read(self, name: str, version: int, schema: T.StructType | None = None) -> DataFrame:
+        return self.spark.read.schema(schema or schemas.TABLES[name]).parquet(self.path(name, version))
 
 
 def upsert_fields(state: DataFrame, updates: DataFrame, key: str, order: list[str], fields: list[str]) -> DataFrame:
