@@ -146,6 +146,7 @@ SPLIT_SCHEMA = T.StructType(
         T.StructField("feed_id", T.StringType()),
         T.StructField("poll_ts", T.TimestampType()),
         T.StructField("landed_ts", T.TimestampType()),
+        T.StructField("stage", T.StringType()),
         T.StructField("error", T.StringType()),
         T.StructField("n_items", T.IntegerType()),
         T.StructField("fingerprint", T.StringType()),
@@ -158,15 +159,18 @@ SPLIT_SCHEMA = T.StructType(
 
 
 def split_polls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """mapInPandas body over (feed_id, poll_ts, landed_ts, body, item_element, item_namespace, reverse).
-
-    Output rows follow SPLIT_SCHEMA: one row per item, with its document
-    position `doc_pos` and processing position `pos` (reversed when the
-    publisher asks for it). A poll that fails to parse gives one row with
-    `error`; a valid poll without items one row with `n_items` = 0 and no
-    item. Every row of a valid poll carries the poll's fingerprint: the MD5 of
-    its items' source text concatenated in processing order, computed here
-    while the items are at hand so that no shuffle of item text is needed.
+    """mapInPandas body: validate and split polls, one pass.
+
+    Input columns: feed_id, poll_ts, landed_ts, status, body, has_publisher,
+    item_element, item_namespace, reverse. Output rows follow SPLIT_SCHEMA:
+    one row per item, with its document position `doc_pos` and processing
+    position `pos` (reversed when the publisher asks for it). A rejected
+    poll gives one row with `stage` and `error` (`publisher`: no typed
+    publisher; `fetch`: non-2xx status; `parse`: null or malformed body); a
+    valid poll without items one row with `n_items` = 0 and no item. Every
+    row of a valid poll carries the poll's fingerprint: the MD5 of its items'
+    source text concatenated in processing order, computed here while the
+    items are at hand so that no shuffle of item text is needed.
     """
     cols = SPLIT_SCHEMA.fieldNames()
     for pdf in batches:
@@ -176,16 +180,24 @@ def split_polls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for c, v in zip(cols, values):
                 out[c].append(v)
 
-        for fid, ts, landed, body, element, ns, reverse in zip(
-            pdf["feed_id"], pdf["poll_ts"], pdf["landed_ts"], pdf["body"], pdf["item_element"],
-            pdf["item_namespace"], pdf["reverse"],
+        for fid, ts, landed, status, body, has_pub, element, ns, reverse in zip(
+            pdf["feed_id"], pdf["poll_ts"], pdf["landed_ts"], pdf["status"], pdf["body"],
+            pdf["has_publisher"], pdf["item_element"], pdf["item_namespace"], pdf["reverse"],
         ):
+            if has_pub is not True:
+                emit(fid, ts, landed, "publisher", "feed has no publisher", None, None, None, None, None, None)
+                continue
+            if pd.isna(status) or not 200 <= int(status) < 300:
+                code = "?" if pd.isna(status) else str(int(status))
+                emit(fid, ts, landed, "fetch", f"fetch failed with status {code}", None, None, None, None, None, None)
+                continue
             if not isinstance(element, str) or element == "":
-                emit(fid, ts, landed, "publisher has no itemElement", None, None, None, None, None, None)
+                emit(fid, ts, landed, "parse", "publisher has no itemElement", None, None, None, None, None, None)
                 continue
-            err, items = split_items(body, element, ns if isinstance(ns, str) else None)
+            err, items = split_items(body if isinstance(body, str) else None, element,
+                                     ns if isinstance(ns, str) else None)
             if err is not None:
-                emit(fid, ts, landed, err, None, None, None, None, None, None)
+                emit(fid, ts, landed, "parse", err, None, None, None, None, None, None)
                 continue
             n = len(items)
             order = range(n - 1, -1, -1) if reverse is True else range(n)
@@ -194,10 +206,10 @@ def split_polls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 digest.update(items[i][0].encode("utf-8"))
             fingerprint = digest.hexdigest()
             if n == 0:
-                emit(fid, ts, landed, None, 0, fingerprint, None, None, None, None)
+                emit(fid, ts, landed, None, None, 0, fingerprint, None, None, None, None)
             for doc_pos, (src, item) in enumerate(items):
                 pos = n - 1 - doc_pos if reverse is True else doc_pos
-                emit(fid, ts, landed, None, n, fingerprint, doc_pos, pos, src, item)
+                emit(fid, ts, landed, None, None, n, fingerprint, doc_pos, pos, src, item)
         frame = pd.DataFrame(out, columns=cols)
         for c in ("n_items", "doc_pos", "pos"):
             frame[c] = frame[c].astype("Int32")
@@ -486,15 +498,19 @@ def _read_posts(xml: pd.Series) -> pd.DataFrame:
     return records_frame([post_fields(x) for x in xml], POST_SCHEMA)
 
 
-def read_doc(xml_col):
-    """Column of DOC_SCHEMA structs read from a column of XML documents."""
+def _udf(fn, schema):
+    """An Arrow-batched reader, marked non-deterministic so the optimizer never
+    copies it into a pushed-down filter and evaluates it twice."""
     from pyspark.sql.functions import pandas_udf
 
-    return pandas_udf(_read_docs, DOC_SCHEMA)(xml_col)
+    return pandas_udf(fn, schema).asNondeterministic()
+
+
+def read_doc(xml_col):
+    """Column of DOC_SCHEMA structs read from a column of XML documents."""
+    return _udf(_read_docs, DOC_SCHEMA)(xml_col)
 
 
 def read_post(xml_col):
     """Column of POST_SCHEMA structs read from a column of XML documents."""
-    from pyspark.sql.functions import pandas_udf
-
-    return pandas_udf(_read_posts, POST_SCHEMA)(xml_col)
+    return _udf(_read_posts, POST_SCHEMA)(xml_col)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from feedweave.functions import xml as X
 from feedweave.functions.text import is_success
-from feedweave.sources.errors import error_rows, union_errors
 
 
 def distinct_polls(polls: DataFrame) -> DataFrame:
@@ -28,15 +27,24 @@ def distinct_polls(polls: DataFrame) -> DataFrame:
 
 @dataclass
 class Split:
-    """Result of splitting polls: SPLIT_SCHEMA rows and error rows."""
+    """Result of splitting polls: SPLIT_SCHEMA rows (items, empty valid polls, rejected polls)."""
 
     rows: DataFrame
-    errors: DataFrame
+
+    @property
+    def errors(self) -> DataFrame:
+        """One error row per rejected poll."""
+        bad = self.rows.filter(F.col("error").isNotNull())
+        return bad.select(
+            "stage", F.col("feed_id").alias("feed_key"), "poll_ts",
+            *[F.lit(None).cast("string").alias(c) for c in ("content_key", "pointer_key", "delivered_key")],
+            F.col("error").alias("message"),
+        )
 
     @property
     def items(self) -> DataFrame:
         """One row per item: feed_id, poll_ts, doc_pos, pos, n_items, fingerprint, src, item."""
-        return self.rows.filter(F.col("doc_pos").isNotNull()).drop("error")
+        return self.rows.filter(F.col("doc_pos").isNotNull()).drop("stage", "error")
 
     @property
     def polls(self) -> DataFrame:
@@ -48,40 +56,30 @@ class Split:
 
 
 def split_polls(polls: DataFrame, publishers: DataFrame, dedupe: bool = True) -> Split:
-    """Validate and split polls into items.
+    """Validate and split polls into items, in one pass over the polls.
 
     `publishers` is the typed publisher table (small; joined by broadcast).
     Error stages: `publisher` (no typed publisher), `fetch` (non-2xx status),
     `parse` (null or malformed body). `dedupe=False` when the caller already
-    dropped repeated polls (a stream does so with its own state).
+    dropped repeated polls (a stream does so with its own state). Bodies that
+    will not be parsed are dropped before they reach Python.
     """
     pubs = publishers.select(
         "feed_id",
         F.lit(True).alias("has_publisher"),
         "item_element",
         "item_namespace",
-        (F.col("sort_order") == F.lit("reverse")).alias("reverse"),
+        F.coalesce(F.col("sort_order") == F.lit("reverse"), F.lit(False)).alias("reverse"),
     )
     landed = F.col("landed_ts") if "landed_ts" in polls.columns else F.lit(None).cast("timestamp").alias("landed_ts")
     base = polls.select("feed_id", "poll_ts", landed, "status", "body")
     p = (distinct_polls(base) if dedupe else base).join(pubs, "feed_id", "left")
-    no_pub = p.filter(F.col("has_publisher").isNull())
-    bad_status = p.filter(F.col("has_publisher") & ~F.coalesce(is_success(F.col("status")), F.lit(False)))
-    to_parse = p.filter(F.col("has_publisher") & is_success(F.col("status")))
-    rows = to_parse.select(
-        "feed_id", "poll_ts", "landed_ts", "body", "item_element", "item_namespace",
-        F.coalesce(F.col("reverse"), F.lit(False)).alias("reverse"),
+    parse = F.col("has_publisher") & F.coalesce(is_success(F.col("status")), F.lit(False))
+    rows = p.select(
+        "feed_id", "poll_ts", "landed_ts", "status", F.when(parse, F.col("body")).alias("body"),
+        "has_publisher", "item_element", "item_namespace", "reverse",
     ).mapInPandas(X.split_polls, X.SPLIT_SCHEMA)
-    errors = union_errors(
-        error_rows(no_pub, "publisher", F.lit("feed has no publisher"),
-                   feed_key=F.col("feed_id"), poll_ts=F.col("poll_ts")),
-        error_rows(bad_status, "fetch",
-                   F.concat(F.lit("fetch failed with status "), F.coalesce(F.col("status").cast("string"), F.lit("?"))),
-                   feed_key=F.col("feed_id"), poll_ts=F.col("poll_ts")),
-        error_rows(rows.filter(F.col("error").isNotNull()), "parse", F.col("error"),
-                   feed_key=F.col("feed_id"), poll_ts=F.col("poll_ts")),
-    )
-    return Split(rows=rows, errors=errors)
+    return Split(rows=rows)
 
 
 def with_publishers(items: DataFrame, publishers: DataFrame, *cols: str) -> DataFrame:

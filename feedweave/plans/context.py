@@ -39,6 +39,7 @@ class Deployment:
         self._polls = polls
         self.state = state
         self.feed_gate = feed_gate
+        self._state_tables: dict[str, DataFrame] = {}
         tune(spark)
 
     def table(self, name: str) -> DataFrame:
@@ -46,7 +47,10 @@ class Deployment:
         if name == "feed_polls" and self._polls is not None:
             return self._polls
         if self.state is not None and name in STATE_TABLES:
-            return self.state.current(name)
+            # The version read is fixed for the whole run.
+            if name not in self._state_tables:
+                self._state_tables[name] = self.state.current(name)
+            return self._state_tables[name]
         return read_table(self.spark, self.data_dir, name)
 
     @cached_property
@@ -76,9 +80,7 @@ class Deployment:
     @cached_property
     def split(self) -> ingest.Split:
         s = ingest.split_polls(self.table("feed_polls"), self.publishers)
-        rows = workspace.materialize(s.rows, self.spark, "split-polls")
-        errors = workspace.materialize(s.errors, self.spark, "poll-errors")
-        return ingest.Split(rows=rows, errors=errors)
+        return ingest.Split(rows=workspace.materialize(s.rows, self.spark, "split-polls"))
 
     @cached_property
     def feed_changes(self) -> DataFrame:

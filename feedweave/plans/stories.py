@@ -347,3 +347,52 @@ def sequence_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         invalid.select(*ITEM_KEY, "content_key", "sequence", F.lit(None).cast("int").alias("stored"),
                        F.lit(None).cast("string").alias("status"))
     )
+
+
+def _posts(spark: SparkSession, data_dir: str, feed_type: str) -> DataFrame:
+    """Post mapping of every story document of `feed_type` (documents read again for post fields)."""
+    f = flow(spark, data_dir)
+    docs = f.parsed.filter((F.col("feed_type") == feed_type) & F.col("error").isNull())
+    docs = docs.select(*ITEM_KEY, "feed_type", X.read_doc(F.col("xml")).alias("d"), X.read_post(F.col("xml")).alias("p"))
+    post = formats.dispatch(F.col("feed_type"), formats.POST_MAPPINGS, F.col("d"), F.col("p"))
+    return docs.select(*ITEM_KEY, post.alias("post"))
+
+
+def ap_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AP stories mapped to posts: date, title, byline, source, body, excerpt, sequence and photos."""
+    p = _posts(spark, data_dir, "AP")
+    return p.select(*ITEM_KEY, *[F.col(f"post.{c}").alias(c) for c in (
+        "guid", "sequence", "date", "title", "byline", "source", "content", "excerpt", "images")])
+
+
+def apv_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bare NITF stories mapped to posts, without sequence or image guid."""
+    p = _posts(spark, data_dir, "APV")
+    return p.select(*ITEM_KEY, *[F.col(f"post.{c}").alias(c) for c in (
+        "guid", "sequence", "date", "title", "byline", "source", "content", "excerpt", "images")])
+
+
+def rss_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RSS items mapped to posts: description as content, excerpt before the first `25`."""
+    p = _posts(spark, data_dir, "RSS")
+    return p.select(
+        *ITEM_KEY, *[F.col(f"post.{c}").alias(c) for c in ("guid", "title", "date", "content", "excerpt")],
+        F.array().cast("array<string>").alias("images"),
+    )
+
+
+def generic_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generic XML documents mapped to posts: publish and modified dates, headline, body, abstract."""
+    p = _posts(spark, data_dir, "GenericXML")
+    return p.select(*ITEM_KEY, *[F.col(f"post.{c}").alias(c) for c in (
+        "guid", "date", "modified", "title", "content", "excerpt")])
+
+
+def migration_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive articles mapped to posts with normalized fields, sequence 0 and their images."""
+    p = _posts(spark, data_dir, "Migration")
+    images = F.transform(F.col("post.images"), lambda i: F.struct(
+        i["source"].alias("source"), i["guid"].alias("guid"), i["name"].alias("name"),
+        i["title"].alias("title"), i["caption"].alias("caption")))
+    return p.select(*ITEM_KEY, *[F.col(f"post.{c}").alias(c) for c in (
+        "guid", "sequence", "date", "title", "byline", "source", "content", "excerpt")], images.alias("images"))

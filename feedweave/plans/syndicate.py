@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedweave import workspace
 from feedweave.functions import xml as X
 from feedweave.functions.text import build_keys
 from feedweave.operators import changes, routing
@@ -28,17 +29,20 @@ def rss_site_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     items = items.select(
         "feed_id", "poll_ts", "pos", "src", "source", "source_type",
         doc["guid"].alias("guid"), doc["title"].alias("title"),
-    ).filter(F.col("guid").isNotNull() & (F.col("guid") != ""))
+    )
+    # Read once; the gate below uses its input twice (window and per-bucket aggregate).
+    items = workspace.materialize(items, spark, "rss-items")
+    items = items.filter(F.col("guid").isNotNull() & (F.col("guid") != ""))
     items = items.withColumn("content_key", build_keys(F.lit("content"), "source_type", "guid"))
     gated = changes.previous_values(items, "content_key", ARRIVAL, "src")
     passing = gated.filter(F.col("status") != changes.UNCHANGED)
     subs = d.subscribers.filter(F.lower(F.col("type")) == routing.WORDPRESS)
     fanned = routing.fan_out(passing, subs).withColumn("delivered_key", routing.delivered_key())
-    firsts = changes.first_per_key(fanned, "delivered_key", ARRIVAL + ["subscriber_key"])
-    return firsts.filter("is_first").select(
-        "delivered_key",
-        F.col("name").alias("site"),
-        "guid",
-        "title",
+    # Only the first arrival of a delivered key creates; its values are all we need.
+    order = F.struct(*[F.col(c) for c in ARRIVAL + ["subscriber_key"]])
+    post = F.struct(
+        F.col("name").alias("site"), "guid", "title",
         F.concat(F.col("api_url"), F.lit("posts/")).alias("endpoint"),
     )
+    firsts = fanned.groupBy("delivered_key").agg(F.min_by(post, order).alias("p"))
+    return firsts.select("delivered_key", "p.site", "p.guid", "p.title", "p.endpoint")

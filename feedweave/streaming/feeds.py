@@ -71,10 +71,11 @@ def feed_items_stream(
         d = Deployment(spark, data_dir, polls=df)
         s = ingest.split_polls(df, d.publishers, dedupe=False)
         rows = s.rows.persist()
-        ingest.Split(rows, s.errors).items.select("feed_id", "poll_ts", "pos", "item").write.mode(
+        split = ingest.Split(rows)
+        split.items.select("feed_id", "poll_ts", "pos", "item").write.mode(
             "overwrite"
         ).parquet(batch_path(out_dir, "items", batch_id))
-        s.errors.write.mode("overwrite").parquet(batch_path(out_dir, "errors", batch_id))
+        split.errors.write.mode("overwrite").parquet(batch_path(out_dir, "errors", batch_id))
         rows.unpersist()
 
     return run_stream(poll_stream(spark, landing_dir).writeStream.foreachBatch(batch), checkpoint, available_now)
