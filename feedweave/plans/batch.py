@@ -73,9 +73,20 @@ def syndicate(
     feed_state = resets.apply_resets(feed_state, wanted, "feed", "feed_key", ["md5"])
     content = resets.apply_resets(content, wanted, "content", "content_key", ["md5", "update_token"])
 
+    planned_posts = d.table("planned_posts").unionByName(
+        requests.filter(F.col("step") == "create_post").select("delivered_key", F.lit(batch_id).cast("bigint").alias("batch_id"))
+    )
+    planned_categories = d.table("planned_categories").unionByName(
+        f.status.filter((F.col("action") == "create") & F.col("cat_id").isNotNull()).select(
+            "delivered_key", "cat_id", F.lit(batch_id).cast("bigint").alias("batch_id"))
+    ).unionByName(
+        f.category_adds().select("delivered_key", "cat_id", F.lit(batch_id).cast("bigint").alias("batch_id"))
+    )
     store.stage("feed_state", feed_state, batch_id)
     store.stage("content_state", content, batch_id)
-    store.commit(batch_id, ["feed_state", "content_state"])
+    store.stage("planned_posts", planned_posts, batch_id)
+    store.stage("planned_categories", planned_categories, batch_id)
+    store.commit(batch_id, ["feed_state", "content_state", "planned_posts", "planned_categories"])
     append_errors(errors, spark)
     return PassResult(
         requests=requests, errors=errors,

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweave import workspace
+from feedweave import schemas, workspace
 from feedweave.operators import changes, ingest
 from feedweave.sources import registry as reg
 from feedweave.sources.errors import union_errors
@@ -51,6 +51,8 @@ class Deployment:
             if name not in self._state_tables:
                 self._state_tables[name] = self.state.current(name)
             return self._state_tables[name]
+        if name in schemas.STATE_SCHEMAS and name not in schemas.TABLES:
+            return self.spark.createDataFrame([], schemas.STATE_SCHEMAS[name])
         return read_table(self.spark, self.data_dir, name)
 
     @cached_property

@@ -86,9 +86,13 @@ class DeliveryFlow:
     def status(self) -> DataFrame:
         """Per arrival and subscription: `create` for the first arrival of a new key, else `add_category`."""
         rows, _ = self._checked
-        ledger = self.post_ledger.select("delivered_key", F.lit(True).alias("posted"),
-                                         F.col("post_id").alias("ledger_post_id"),
-                                         F.col("location").alias("ledger_location"))
+        planned = self.d.table("planned_posts").select(
+            "delivered_key", F.lit(None).cast("bigint").alias("ledger_post_id"),
+            F.lit(None).cast("string").alias("ledger_location"),
+        ).join(self.post_ledger.select("delivered_key"), "delivered_key", "left_anti")
+        ledger = self.post_ledger.select(
+            "delivered_key", F.col("post_id").alias("ledger_post_id"), F.col("location").alias("ledger_location")
+        ).unionByName(planned).withColumn("posted", F.lit(True))
         rows = changes.first_per_key(rows, "delivered_key", ORDER)
         rows = rows.join(ledger, "delivered_key", "left")
         action = F.when(F.col("is_first") & F.col("posted").isNull(), F.lit("create")).otherwise(F.lit("add_category"))
@@ -133,7 +137,9 @@ class DeliveryFlow:
         """(delivered_key, cat_id) pairs to add: not recorded, not set at creation, once each."""
         st = self.status.filter(F.col("cat_id").isNotNull())
         created = st.filter(F.col("action") == "create").select("delivered_key", "cat_id")
-        recorded = self.d.table("category_ledger").select("delivered_key", "cat_id")
+        recorded = self.d.table("category_ledger").select("delivered_key", "cat_id").unionByName(
+            self.d.table("planned_categories").select("delivered_key", "cat_id")
+        )
         adds = st.filter(F.col("action") == "add_category").join(
             created.unionByName(recorded), ["delivered_key", "cat_id"], "left_anti"
         )
@@ -144,7 +150,8 @@ class DeliveryFlow:
             F.col("ledger_location"),
             F.concat(F.col("api_url"), F.lit("posts/"), F.col("ledger_post_id").cast("string")),
         )
-        endpoint = F.when(F.col("posted"), F.concat(location, F.lit("/categories/"), F.col("cat_id").cast("string")))
+        known = F.col("posted") & (F.col("ledger_post_id").isNotNull() | F.col("ledger_location").isNotNull())
+        endpoint = F.when(known, F.concat(location, F.lit("/categories/"), F.col("cat_id").cast("string")))
         return firsts.withColumn("endpoint", endpoint).drop("_pair")
 
     def errors(self) -> DataFrame:

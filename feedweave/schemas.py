@@ -68,6 +68,21 @@ TABLES = {
     "error_log": ERROR_LOG,
 }
 
+# Requests planned by earlier runs but not yet confirmed by a site: a later
+# run treats these posts as existing and these categories as added.
+PLANNED_POSTS = _schema(("delivered_key", S), ("batch_id", L))
+PLANNED_CATEGORIES = _schema(("delivered_key", S), ("cat_id", I), ("batch_id", L))
+
+STATE_SCHEMAS = {
+    "feed_state": FEED_STATE,
+    "content_state": CONTENT_STATE,
+    "post_ledger": POST_LEDGER,
+    "category_ledger": CATEGORY_LEDGER,
+    "image_ledger": IMAGE_LEDGER,
+    "planned_posts": PLANNED_POSTS,
+    "planned_categories": PLANNED_CATEGORIES,
+}
+
 # Error rows produced by a run, before they are appended to error_log.
 ERRORS = _schema(
     ("stage", S), ("feed_key", S), ("poll_ts", TS), ("content_key", S),

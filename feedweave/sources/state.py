@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from feedweave import schemas
 from feedweave.sources.tables import read_table
 
-STATE_TABLES = ["feed_state", "content_state", "post_ledger", "category_ledger", "image_ledger"]
+STATE_TABLES = list(schemas.STATE_SCHEMAS)
 
 COMMITS = T.StructType(
     [T.StructField("name", T.StringType()), T.StructField("version", T.LongType()),
@@ -65,7 +65,7 @@ class StateStore:
 
     def current(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Newest committed version of `name` (resolved now), else the seed table, else empty."""
-        schema = schema or schemas.TABLES[name]
+        schema = schema or schemas.STATE_SCHEMAS[name]
         v = self.latest(name)
         if v is None:
             if self.seed_dir is not None and name in schemas.TABLES:
@@ -75,7 +75,7 @@ class StateStore:
 
     def stage(self, name: str, df: DataFrame, version: int, schema: T.StructType | None = None) -> None:
         """Write version `version` of `name`; readers ignore it until it is committed."""
-        schema = schema or schemas.TABLES[name]
+        schema = schema or schemas.STATE_SCHEMAS[name]
         df.select(*schema.fieldNames()).write.mode("overwrite").parquet(self.path(name, version))
 
     def commit(self, version: int, names: list[str]) -> None:
@@ -86,7 +86,7 @@ class StateStore:
         ).coalesce(1).write.mode("append").parquet(self._commits_path())
 
     def read(self, name: str, version: int, schema: T.StructType | None = None) -> DataFrame:
-        return self.spark.read.schema(schema or schemas.TABLES[name]).parquet(self.path(name, version))
+        return self.spark.read.schema(schema or schemas.STATE_SCHEMAS[name]).parquet(self.path(name, version))
 
 
 def upsert_fields(state: DataFrame, updates: DataFrame, key: str, order: list[str], fields: list[str]) -> DataFrame:
