@@ -102,18 +102,20 @@ def _attr_escape(value: str) -> str:
     return value.replace("&", "&amp;").replace("<", "&lt;").replace('"', "&quot;")
 
 
-def _standalone(src: str, qname: str, inherited: dict, own: set) -> str:
-    """The item with the namespace declarations in scope added to its start tag."""
+def _declarations(inherited: dict, own: set) -> str:
+    """Namespace declarations in scope at an item that its own start tag does not make."""
     decls = []
     for prefix, uri in inherited.items():
         if prefix in own or not uri:
             continue
         attr = "xmlns" if prefix is None else f"xmlns:{prefix}"
         decls.append(f' {attr}="{_attr_escape(uri)}"')
-    if not decls:
-        return src
-    cut = 1 + len(qname)
-    return src[:cut] + "".join(decls) + src[cut:]
+    return "".join(decls)
+
+
+def standalone(src: str, tag_len: int, decls: str) -> str:
+    """The item with `decls` inserted after its tag name (`tag_len` characters of `<name`)."""
+    return src[:tag_len] + decls + src[tag_len:]
 
 
 def split_items(body: str, element: str, namespace: str | None):
@@ -121,9 +123,10 @@ def split_items(body: str, element: str, namespace: str | None):
 
     Items are the elements named `element` in `namespace`, or, when that finds
     none or no namespace is given, the elements whose literal tag name is
-    `element`. Returns (error, [(src, item), ...]): `src` is the exact source
-    text of the item, `item` the same element made standalone by adding the
-    namespace declarations in scope.
+    `element`. Returns (error, [(src, tag_len, decls), ...]): `src` is the
+    exact source text of the item; inserting `decls` after its first
+    `tag_len` characters makes it standalone (the namespace declarations in
+    scope that it does not make itself).
     """
     if body is None:
         return "empty body", []
@@ -137,7 +140,7 @@ def split_items(body: str, element: str, namespace: str | None):
     items = []
     for start, end, qname, inherited, own in found:
         src = data[start:end].decode("utf-8")
-        items.append((src, _standalone(src, qname, inherited, own)))
+        items.append((src, 1 + len(qname), _declarations(inherited, own)))
     return None, items
 
 
@@ -153,7 +156,8 @@ SPLIT_SCHEMA = T.StructType(
         T.StructField("doc_pos", T.IntegerType()),
         T.StructField("pos", T.IntegerType()),
         T.StructField("src", T.StringType()),
-        T.StructField("item", T.StringType()),
+        T.StructField("tag_len", T.IntegerType()),
+        T.StructField("ns_decls", T.StringType()),
     ]
 )
 
@@ -185,19 +189,19 @@ def split_polls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             pdf["has_publisher"], pdf["item_element"], pdf["item_namespace"], pdf["reverse"],
         ):
             if has_pub is not True:
-                emit(fid, ts, landed, "publisher", "feed has no publisher", None, None, None, None, None, None)
+                emit(fid, ts, landed, "publisher", "feed has no publisher", None, None, None, None, None, None, None)
                 continue
             if pd.isna(status) or not 200 <= int(status) < 300:
                 code = "?" if pd.isna(status) else str(int(status))
-                emit(fid, ts, landed, "fetch", f"fetch failed with status {code}", None, None, None, None, None, None)
+                emit(fid, ts, landed, "fetch", f"fetch failed with status {code}", None, None, None, None, None, None, None)
                 continue
             if not isinstance(element, str) or element == "":
-                emit(fid, ts, landed, "parse", "publisher has no itemElement", None, None, None, None, None, None)
+                emit(fid, ts, landed, "parse", "publisher has no itemElement", None, None, None, None, None, None, None)
                 continue
             err, items = split_items(body if isinstance(body, str) else None, element,
                                      ns if isinstance(ns, str) else None)
             if err is not None:
-                emit(fid, ts, landed, "parse", err, None, None, None, None, None, None)
+                emit(fid, ts, landed, "parse", err, None, None, None, None, None, None, None)
                 continue
             n = len(items)
             order = range(n - 1, -1, -1) if reverse is True else range(n)
@@ -206,12 +210,12 @@ def split_polls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 digest.update(items[i][0].encode("utf-8"))
             fingerprint = digest.hexdigest()
             if n == 0:
-                emit(fid, ts, landed, None, None, 0, fingerprint, None, None, None, None)
-            for doc_pos, (src, item) in enumerate(items):
+                emit(fid, ts, landed, None, None, 0, fingerprint, None, None, None, None, None)
+            for doc_pos, (src, tag_len, decls) in enumerate(items):
                 pos = n - 1 - doc_pos if reverse is True else doc_pos
-                emit(fid, ts, landed, None, None, n, fingerprint, doc_pos, pos, src, item)
+                emit(fid, ts, landed, None, None, n, fingerprint, doc_pos, pos, src, tag_len, decls)
         frame = pd.DataFrame(out, columns=cols)
-        for c in ("n_items", "doc_pos", "pos"):
+        for c in ("n_items", "doc_pos", "pos", "tag_len"):
             frame[c] = frame[c].astype("Int32")
         yield frame
 

@@ -43,8 +43,21 @@ class Split:
 
     @property
     def items(self) -> DataFrame:
-        """One row per item: feed_id, poll_ts, doc_pos, pos, n_items, fingerprint, src, item."""
-        return self.rows.filter(F.col("doc_pos").isNotNull()).drop("stage", "error")
+        """One row per item: feed_id, poll_ts, doc_pos, pos, n_items, fingerprint, src, item.
+
+        `item` is the standalone element: its source text with the namespace
+        declarations in scope inserted after the tag name. Only the
+        declarations are stored, so the split table holds each item's text once.
+        """
+        items = self.rows.filter(F.col("doc_pos").isNotNull())
+        cut = F.col("tag_len")
+        item = F.concat(
+            F.substring(F.col("src"), F.lit(1), cut), F.col("ns_decls"),
+            F.col("src").substr(cut + F.lit(1), F.lit(1 << 30)),
+        )
+        return items.withColumn("item", F.when(F.col("ns_decls") == "", F.col("src")).otherwise(item)).drop(
+            "stage", "error", "tag_len", "ns_decls"
+        )
 
     @property
     def polls(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import xml.etree.ElementTree as ET
 
-from feedweave.functions.xml import split_items
+from feedweave.functions.xml import split_items, standalone
 
 ATOM = "http://www.w3.org/2005/Atom"
 
@@ -11,31 +11,33 @@ def test_exact_source_and_order():
     body = '<?xml version="1.0"?><rss><channel><title>t</title><item><guid>1</guid></item>\n<item a="x>y"/><item ><![CDATA[<item>]]></item ></channel></rss>'
     err, items = split_items(body, "item", None)
     assert err is None
-    assert [s for s, _ in items] == ['<item><guid>1</guid></item>', '<item a="x>y"/>', "<item ><![CDATA[<item>]]></item >"]
+    assert [s for s, _, _ in items] == ['<item><guid>1</guid></item>', '<item a="x>y"/>', "<item ><![CDATA[<item>]]></item >"]
 
 
 def test_namespace_first_then_literal_name():
     body = f'<feed xmlns="{ATOM}" xmlns:x="urn:x"><entry><x:y/></entry><x:entry/></feed>'
     err, items = split_items(body, "entry", ATOM)
     assert err is None and len(items) == 1
-    src, item = items[0]
+    src, cut, decls = items[0]
+    item = standalone(src, cut, decls)
     assert src == "<entry><x:y/></entry>"
     root = ET.fromstring(item)
     assert root.tag == f"{{{ATOM}}}entry" and root[0].tag == "{urn:x}y"
     # No element in that namespace: literal tag names are used instead.
     err, items = split_items(body, "x:entry", "urn:none")
-    assert [s for s, _ in items] == ["<x:entry/>"]
+    assert [s for s, _, _ in items] == ["<x:entry/>"]
+    assert ET.fromstring(standalone(*items[0])).tag == "{urn:x}entry"
 
 
 def test_nested_items_are_rows():
     err, items = split_items("<r><i>a<i>b</i></i></r>", "i", None)
-    assert [s for s, _ in items] == ["<i>a<i>b</i></i>", "<i>b</i>"]
+    assert [s for s, _, _ in items] == ["<i>a<i>b</i></i>", "<i>b</i>"]
 
 
 def test_non_ascii_offsets():
     body = "<r><i>é😀</i><i>x</i></r>"
     err, items = split_items(body, "i", None)
-    assert [s for s, _ in items] == ["<i>é😀</i>", "<i>x</i>"]
+    assert [s for s, _, _ in items] == ["<i>é😀</i>", "<i>x</i>"]
 
 
 def test_bad_bodies():
