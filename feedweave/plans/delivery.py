@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from feedweave import workspace
 from feedweave.functions import xml as X
-from feedweave.functions.text import ascii_entities, slugify
+from feedweave.functions.text import ascii_entities, slugify, to_int
 from feedweave.operators import changes, delivery, formats, routing
 from feedweave.plans.stories import ARRIVAL, ITEM_KEY, StoryFlow, flow
 from feedweave.sources.errors import append_errors, error_rows, union_errors
+from feedweave.sources.state import upsert_fields
 
 CHECK_TYPES = {"content": None, "sequence": ["AP", "Migration"]}
 ACCESS_TYPES = ["oauth1", "basic"]
@@ -62,7 +63,7 @@ class DeliveryFlow:
         """Changed stories x WordPress subscriptions of their feed, with delivered keys."""
         stories = self.s.changed.select(
             *ITEM_KEY, "content_key", "md5", "status", "feed_type", "source", "update_check_type",
-            F.col("story.subjects").alias("subjects"), "xml",
+            F.col("story.subjects").alias("subjects"), F.col("story.token").alias("token"),
         )
         rows = stories.join(self.subscriptions, "feed_id")
         return rows.withColumn("delivered_key", routing.delivered_key())
@@ -106,7 +107,7 @@ class DeliveryFlow:
     @cached_property
     def creates(self) -> DataFrame:
         """Create rows with their post mapping (documents read a second time, creates only)."""
-        c = self.tagged.filter(F.col("action") == "create")
+        c = self.tagged.filter(F.col("action") == "create").join(self.s.document_text(), ITEM_KEY)
         c = c.select("*", X.read_doc(F.col("xml")).alias("doc"), X.read_post(F.col("xml")).alias("p"))
         post = formats.dispatch(F.col("feed_type"), formats.POST_MAPPINGS, F.col("doc"), F.col("p"))
         c = c.withColumn("post", post).drop("doc", "p")
@@ -280,9 +281,21 @@ def tag_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_posts(spark: SparkSession, data_dir: str, republish: bool = True) -> DataFrame:
-    """Changed stories sent to their existing post, when republishing is enabled."""
-    st = dflow(spark, data_dir, republish=republish).status
-    rows = st.filter(F.col("posted") & (F.col("status") == changes.UPDATED) & F.lit(republish))
+    """Changed stories sent to their existing post, when republishing is enabled.
+
+    The ledger's check value advances to the story's: the hash for
+    content-checked publishers, the sequence for sequence-checked ones.
+    """
+    f = dflow(spark, data_dir, republish=republish)
+    st = f.status
+    rows = st.filter(F.col("posted") & F.col("ledger_post_id").isNotNull()
+                     & (F.col("status") == changes.UPDATED) & F.lit(republish))
+    by_hash = rows.filter(F.col("update_check_type") == "content").select("delivered_key", *ARRIVAL, "md5")
+    by_seq = rows.filter(F.col("update_check_type") == "sequence").select(
+        "delivered_key", *ARRIVAL, to_int("token").alias("sequence"))
+    ledger = upsert_fields(f.post_ledger, by_hash, "delivered_key", ARRIVAL, ["md5"])
+    ledger = upsert_fields(ledger, by_seq, "delivered_key", ARRIVAL, ["sequence"])
+    workspace.materialize(ledger, spark, "post_ledger")
     return rows.select(
         "delivered_key", *ITEM_KEY, F.col("ledger_post_id").alias("post_id"),
         F.concat(F.col("api_url"), F.lit("posts/"), F.col("ledger_post_id").cast("string")).alias("endpoint"),

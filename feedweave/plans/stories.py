@@ -177,10 +177,20 @@ class StoryFlow:
 
     @cached_property
     def keyed(self) -> DataFrame:
+        """Mapped story documents with content key and hash, without the document text.
+
+        The gate shuffles these narrow rows only; the text is fetched again by
+        item key for the few rows that create posts.
+        """
         s = self.parsed.filter(F.col("error").isNull() & F.col("story").isNotNull())
-        return s.withColumn("guid", F.col("story.guid")).withColumn(
+        s = s.withColumn("guid", F.col("story.guid")).withColumn(
             "content_key", build_keys(F.lit("content"), "source_type", "guid")
         ).withColumn("md5", content_hash("xml"))
+        return s.drop("xml")
+
+    def document_text(self) -> DataFrame:
+        """(feed_id, poll_ts, pos) -> xml of every parsed story document."""
+        return self.parsed.select(*ITEM_KEY, "xml")
 
     @cached_property
     def gated_stories(self) -> DataFrame:
