@@ -52,9 +52,10 @@ def syndicate(
 ) -> PassResult:
     """Run one pass over `polls` (default: every stored poll) against `store`'s current state.
 
-    Requests are written before anything could send them; feed and content
-    state are committed as version `batch_id`, with this pass's failures
-    reset last so the next pass retries them.
+    Requests are written before anything could send them; the feed, content
+    and planning state of the keys this pass saw is committed as version
+    `batch_id`, with this pass's failures reset last so the next pass
+    retries them.
     """
     store = store or StateStore(spark, workspace.run_folder(spark, "state"), seed_dir=data_dir)
     d = Deployment(spark, data_dir, polls=polls, state=store, feed_gate=True)
@@ -73,20 +74,23 @@ def syndicate(
     feed_state = resets.apply_resets(feed_state, wanted, "feed", "feed_key", ["md5"])
     content = resets.apply_resets(content, wanted, "content", "content_key", ["md5", "update_token"])
 
-    planned_posts = d.table("planned_posts").unionByName(
+    planned_posts = d.state_rows("planned_posts", f.status.select("delivered_key")).unionByName(
         requests.filter(F.col("step") == "create_post").select("delivered_key", F.lit(batch_id).cast("bigint").alias("batch_id"))
     )
-    planned_categories = d.table("planned_categories").unionByName(
+    planned_categories = d.state_rows("planned_categories", f.status.select("delivered_key")).unionByName(
         f.status.filter((F.col("action") == "create") & F.col("cat_id").isNotNull()).select(
             "delivered_key", "cat_id", F.lit(batch_id).cast("bigint").alias("batch_id"))
     ).unionByName(
         f.category_adds().select("delivered_key", "cat_id", F.lit(batch_id).cast("bigint").alias("batch_id"))
     )
-    store.stage("feed_state", feed_state, batch_id)
-    store.stage("content_state", content, batch_id)
-    store.stage("planned_posts", planned_posts, batch_id)
-    store.stage("planned_categories", planned_categories, batch_id)
-    store.commit(batch_id, ["feed_state", "content_state", "planned_posts", "planned_categories"])
+    tables = {
+        "feed_state": feed_state, "content_state": content,
+        "planned_posts": planned_posts, "planned_categories": planned_categories,
+    }
+    for name, df in tables.items():
+        # Only the buckets this run read are rewritten; the rest stay where they are.
+        store.stage(name, df, batch_id, sorted(d.touched.get(name, set())))
+    store.commit(batch_id, list(tables))
     append_errors(errors, spark)
     return PassResult(
         requests=requests, errors=errors,

@@ -18,7 +18,7 @@ from feedweave import schemas, workspace
 from feedweave.operators import changes, ingest
 from feedweave.sources import registry as reg
 from feedweave.sources.errors import union_errors
-from feedweave.sources.state import STATE_TABLES, StateStore
+from feedweave.sources.state import STATE_KEYS, STATE_TABLES, StateStore
 from feedweave.sources.tables import read_table
 
 ARROW_BATCH_ROWS = 256
@@ -40,6 +40,7 @@ class Deployment:
         self.state = state
         self.feed_gate = feed_gate
         self._state_tables: dict[str, DataFrame] = {}
+        self.touched: dict[str, set[int]] = {}
         tune(spark)
 
     def table(self, name: str) -> DataFrame:
@@ -55,6 +56,20 @@ class Deployment:
             return self.spark.createDataFrame([], schemas.STATE_SCHEMAS[name])
         return read_table(self.spark, self.data_dir, name)
 
+    def state_rows(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """Stored rows of a state table.
+
+        With a state store and `keys` (a frame with the table's key column),
+        only the buckets holding those keys are read, and they are recorded as
+        touched: a run rewrites exactly the state it read.
+        """
+        if self.state is None or keys is None:
+            return self.table(name)
+        key = STATE_KEYS[name]
+        buckets = self.state.buckets_of(name, keys.select(key), key)
+        self.touched.setdefault(name, set()).update(buckets)
+        return self.state.current(name, buckets)
+
     @cached_property
     def registry(self) -> DataFrame:
         return self.table("registry")
@@ -87,15 +102,18 @@ class Deployment:
     @cached_property
     def feed_changes(self) -> DataFrame:
         """Each valid poll's fingerprint judged against the feed's previous one (stored, then arrivals)."""
-        stored = self.table("feed_state").select(
-            F.col("feed_key").alias("feed_id"), F.col("md5").alias("stored_value")
-        )
+        stored = self.feed_state_base.select(F.col("feed_key").alias("feed_id"), F.col("md5").alias("stored_value"))
         return changes.previous_values(self.split.polls, "feed_id", ["poll_ts"], "fingerprint", stored)
 
+    @cached_property
+    def feed_state_base(self) -> DataFrame:
+        """Stored fingerprints of the feeds polled in this run (all of them without a store)."""
+        return self.state_rows("feed_state", self.split.polls.select(F.col("feed_id").alias("feed_key")))
+
     def next_feed_state(self) -> DataFrame:
         """feed_state with each polled feed's fingerprint of its last valid poll."""
         last = self.split.polls.groupBy("feed_id").agg(F.max_by("fingerprint", "poll_ts").alias("new_md5"))
-        state = self.table("feed_state")
+        state = self.feed_state_base
         merged = state.join(last, state.feed_key == last.feed_id, "full_outer")
         return merged.select(
             F.coalesce("feed_key", "feed_id").alias("feed_key"), F.coalesce("new_md5", "md5").alias("md5")

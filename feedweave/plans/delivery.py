@@ -87,7 +87,7 @@ class DeliveryFlow:
     def status(self) -> DataFrame:
         """Per arrival and subscription: `create` for the first arrival of a new key, else `add_category`."""
         rows, _ = self._checked
-        planned = self.d.table("planned_posts").select(
+        planned = self.d.state_rows("planned_posts", rows.select("delivered_key")).select(
             "delivered_key", F.lit(None).cast("bigint").alias("ledger_post_id"),
             F.lit(None).cast("string").alias("ledger_location"),
         ).join(self.post_ledger.select("delivered_key"), "delivered_key", "left_anti")
@@ -139,7 +139,7 @@ class DeliveryFlow:
         st = self.status.filter(F.col("cat_id").isNotNull())
         created = st.filter(F.col("action") == "create").select("delivered_key", "cat_id")
         recorded = self.d.table("category_ledger").select("delivered_key", "cat_id").unionByName(
-            self.d.table("planned_categories").select("delivered_key", "cat_id")
+            self.d.state_rows("planned_categories", st.select("delivered_key")).select("delivered_key", "cat_id")
         )
         adds = st.filter(F.col("action") == "add_category").join(
             created.unionByName(recorded), ["delivered_key", "cat_id"], "left_anti"

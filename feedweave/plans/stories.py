@@ -73,12 +73,17 @@ class StoryFlow:
 
     @cached_property
     def content_state(self) -> DataFrame:
-        return self.d.table("content_state")
+        """Stored content records of every key this run saw (pointer or story); the base of its upserts."""
+        keys = self.tokened.select(F.col("pointer_key").alias("content_key")).unionByName(
+            self.keyed.select("content_key")
+        )
+        return self.d.state_rows("content_state", keys)
 
     @cached_property
     def gated_pointers(self) -> DataFrame:
         """Token gate: status per pointer against the stored update token."""
-        stored = self.content_state.select(
+        keys = self.tokened.select(F.col("pointer_key").alias("content_key"))
+        stored = self.d.state_rows("content_state", keys).select(
             F.col("content_key").alias("pointer_key"), F.col("update_token").alias("stored_value")
         )
         return changes.previous_values(self.tokened, "pointer_key", ARRIVAL, "token", stored)
@@ -196,7 +201,8 @@ class StoryFlow:
     def gated_stories(self) -> DataFrame:
         """Every keyed story document with its change status against stored hashes."""
         ok = self.keyed.filter(F.col("guid").isNotNull() & (F.col("guid") != ""))
-        stored = self.content_state.select("content_key", F.col("md5").alias("stored_value"))
+        stored = self.d.state_rows("content_state", ok.select("content_key")).select(
+            "content_key", F.col("md5").alias("stored_value"))
         return changes.previous_values(ok, "content_key", ARRIVAL, "md5", stored)
 
     @cached_property

@@ -73,6 +73,16 @@ TABLES = {
 PLANNED_POSTS = _schema(("delivered_key", S), ("batch_id", L))
 PLANNED_CATEGORIES = _schema(("delivered_key", S), ("cat_id", I), ("batch_id", L))
 
+# Final create_post response per (delivered_key, endpoint), kept between stream batches.
+CREATE_FINALS = T.StructType(
+    [
+        T.StructField("delivered_key", S),
+        T.StructField("endpoint", S),
+        T.StructField("r", _schema(("attempt", I), ("sent_ts", TS), ("log_id", L), ("code", I),
+                                   ("result", S), ("location", S))),
+    ]
+)
+
 STATE_SCHEMAS = {
     "feed_state": FEED_STATE,
     "content_state": CONTENT_STATE,
@@ -81,6 +91,7 @@ STATE_SCHEMAS = {
     "image_ledger": IMAGE_LEDGER,
     "planned_posts": PLANNED_POSTS,
     "planned_categories": PLANNED_CATEGORIES,
+    "create_finals": CREATE_FINALS,
 }
 
 # Error rows produced by a run, before they are appended to error_log.

@@ -1,9 +1,9 @@
-"""Versioned state tables: feed fingerprints, content records and ledgers.
+"""Versioned state tables: feed fingerprints, content records, ledgers and plans.
 
-Each run (or streaming micro-batch) writes a whole new version of every
-state table it changes, then commits it by appending one row to a small
-commit table. Readers take the newest committed version, or the seed table
-if nothing was committed yet. A crash between writing and committing leaves
+Each run (or streaming micro-batch) writes new versions of the buckets of
+state it changed, then commits them by appending one manifest file. Readers
+take the newest committed version of each bucket, or the seed table if
+nothing was committed yet. A crash between writing and committing leaves
 an uncommitted folder that readers ignore and the re-run of the same batch
 id overwrites, so re-running a batch is safe and a committed batch is never
 applied twice. Only Spark reads and writes are used, so any filesystem the
@@ -27,66 +27,146 @@ from feedweave.sources.tables import read_table
 
 STATE_TABLES = list(schemas.STATE_SCHEMAS)
 
-COMMITS = T.StructType(
-    [T.StructField("name", T.StringType()), T.StructField("version", T.LongType()),
-     T.StructField("committed_at", T.TimestampType())]
+# Key column of each state table: rows are spread over hash buckets of it.
+STATE_KEYS = {
+    "feed_state": "feed_key",
+    "content_state": "content_key",
+    "post_ledger": "delivered_key",
+    "category_ledger": "delivered_key",
+    "image_ledger": "delivered_key",
+    "planned_posts": "delivered_key",
+    "planned_categories": "delivered_key",
+    "create_finals": "delivered_key",
+}
+
+DEFAULT_BUCKETS = 64
+
+MANIFEST = T.StructType(
+    [
+        T.StructField("name", T.StringType()),
+        T.StructField("version", T.LongType()),
+        T.StructField("bucket", T.IntegerType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
 )
 
 
+def bucket_of(key, buckets: int) -> F.Column:
+    """Hash bucket of a key column (stable across runs and engines' versions of xxhash64)."""
+    k = F.col(key) if isinstance(key, str) else key
+    return F.pmod(F.xxhash64(k), F.lit(buckets)).cast("int")
+
+
 class StateStore:
-    """Versioned tables under `root`; see the module docstring for the commit protocol."""
+    """Versioned, bucketed state tables under `root`.
+
+    Each table's rows are spread over `buckets` hash buckets of its key. A
+    batch stages new versions of only the buckets it touched, then commits
+    them all with one appended manifest file of (table, version, bucket,
+    path). Readers take, per bucket, the newest committed entry, or the seed
+    table's rows of that bucket when no version has written it yet, and read
+    only the buckets they ask for. So a batch reads and rewrites the state of
+    the keys it saw, not the whole table.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root
         self.seed_dir = seed_dir
+        self.buckets = buckets
+        self._pending: dict[str, list[tuple[int, str | None]]] = {}
 
-    def _commits_path(self) -> str:
-        return os.path.join(self.root, "_commits")
+    def _manifest_path(self) -> str:
+        return os.path.join(self.root, "_manifest")
 
-    def commits(self) -> DataFrame:
+    def manifest(self) -> DataFrame:
         try:
-            return self.spark.read.schema(COMMITS).parquet(self._commits_path())
+            return self.spark.read.schema(MANIFEST).parquet(self._manifest_path())
         except AnalysisException as exc:
             if exc.getCondition() == "PATH_NOT_FOUND":
-                return self.spark.createDataFrame([], COMMITS)
+                return self.spark.createDataFrame([], MANIFEST)
             raise
 
-    def latest(self, name: str) -> int | None:
-        row = self.commits().filter(F.col("name") == name).agg(F.max("version")).first()
-        return None if row is None else row[0]
-
     def committed(self, name: str, version: int) -> bool:
-        found = self.commits().filter((F.col("name") == name) & (F.col("version") == version))
+        found = self.manifest().filter((F.col("name") == name) & (F.col("version") == version))
         return found.limit(1).count() > 0
 
     def path(self, name: str, version: int) -> str:
         return os.path.join(self.root, name, f"v={version:012d}")
 
-    def current(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """Newest committed version of `name` (resolved now), else the seed table, else empty."""
-        schema = schema or schemas.STATE_SCHEMAS[name]
-        v = self.latest(name)
-        if v is None:
-            if self.seed_dir is not None and name in schemas.TABLES:
-                return read_table(self.spark, self.seed_dir, name)
+    def buckets_of(self, name: str, keys: DataFrame, key: str) -> list[int]:
+        """The buckets holding `keys` (at most `buckets` small integers)."""
+        rows = keys.select(bucket_of(key, self.buckets).alias("b")).distinct().collect()
+        return sorted(r.b for r in rows if r.b is not None)
+
+    def _seed(self, name: str, schema: T.StructType) -> DataFrame:
+        if self.seed_dir is not None and name in schemas.TABLES:
+            return read_table(self.spark, self.seed_dir, name)
+        return self.spark.createDataFrame([], schema)
+
+    def current(self, name: str, buckets: list[int] | None = None) -> DataFrame:
+        """Newest committed rows of `name`, for the given buckets (default: all)."""
+        schema = schemas.STATE_SCHEMAS[name]
+        key = STATE_KEYS[name]
+        wanted = list(range(self.buckets)) if buckets is None else list(buckets)
+        latest = (
+            self.manifest().filter(F.col("name") == name)
+            .filter(F.col("bucket").isNotNull())
+            .groupBy("bucket").agg(F.max_by("path", "version").alias("path"))
+            .filter(F.col("bucket").isin(wanted)).collect()
+        )
+        written = {r.bucket: r.path for r in latest}
+        parts = []
+        paths = [p for p in written.values() if p is not None]
+        if paths:
+            parts.append(self.spark.read.schema(schema).parquet(*paths))
+        from_seed = [b for b in wanted if b not in written]
+        if from_seed:
+            parts.append(self._seed(name, schema).filter(bucket_of(key, self.buckets).isin(from_seed)))
+        if not parts:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(name, v))
-
-    def stage(self, name: str, df: DataFrame, version: int, schema: T.StructType | None = None) -> None:
-        """Write version `version` of `name`; readers ignore it until it is committed."""
-        schema = schema or schemas.STATE_SCHEMAS[name]
-        df.select(*schema.fieldNames()).write.mode("overwrite").parquet(self.path(name, version))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.select(*schema.fieldNames())
+
+    def stage(self, name: str, df: DataFrame, version: int, buckets: list[int] | None = None) -> None:
+        """Write the rows of `buckets` (default: all) as version `version`; visible after commit."""
+        schema = schemas.STATE_SCHEMAS[name]
+        key = STATE_KEYS[name]
+        wanted = list(range(self.buckets)) if buckets is None else list(buckets)
+        rows = df.select(*schema.fieldNames()).withColumn("_bucket", bucket_of(key, self.buckets))
+        rows = rows.filter(F.col("_bucket").isin(wanted))
+        base = self.path(name, version)
+        rows.write.mode("overwrite").partitionBy("_bucket").parquet(base)
+        written = T.StructType(schema.fields + [T.StructField("_bucket", T.IntegerType())])
+        present = {r._bucket for r in self.spark.read.schema(written).parquet(base).select("_bucket").distinct().collect()}
+        self._pending[name] = [
+            (b, os.path.join(base, f"_bucket={b}") if b in present else None) for b in wanted
+        ]
 
     def commit(self, version: int, names: list[str]) -> None:
-        """Make the staged versions of all `names` visible at once (one appended file)."""
-        rows = [(n, version) for n in names]
-        self.spark.createDataFrame(rows, "name string, version bigint").withColumn(
+        """Make the staged buckets of all `names` visible at once (one appended manifest file)."""
+        rows = []
+        for n in names:
+            # A marker row per table says the batch committed even if it touched no bucket.
+            rows.append((n, version, None, None))
+            rows += [(n, version, b, p) for b, p in self._pending.pop(n, [])]
+        self.spark.createDataFrame(rows, "name string, version bigint, bucket int, path string").withColumn(
             "committed_at", F.current_timestamp()
-        ).coalesce(1).write.mode("append").parquet(self._commits_path())
+        ).coalesce(1).write.mode("append").parquet(self._manifest_path())
 
-    def read(self, name: str, version: int, schema: T.StructType | None = None) -> DataFrame:
-        return self.spark.read.schema(schema or schemas.STATE_SCHEMAS[name]).parquet(self.path(name, version))
+    def read(self, name: str, version: int) -> DataFrame:
+        """Everything version `version` wrote (only the buckets it touched)."""
+        schema = schemas.STATE_SCHEMAS[name]
+        written = T.StructType(schema.fields + [T.StructField("_bucket", T.IntegerType())])
+        try:
+            return self.spark.read.schema(written).parquet(self.path(name, version)).select(*schema.fieldNames())
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return self.spark.createDataFrame([], schema)
+            raise
 
 
 def upsert_fields(state: DataFrame, updates: DataFrame, key: str, order: list[str], fields: list[str]) -> DataFrame:

@@ -6,7 +6,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedweave import schemas
 from feedweave.functions.text import is_success, to_long
@@ -14,26 +13,11 @@ from feedweave.operators import delivery
 from feedweave.plans.batch import syndicate
 from feedweave.plans.context import tune
 from feedweave.sources.state import StateStore
-from feedweave.sources.tables import read_table
 from feedweave.streaming.feeds import batch_path, run_stream, poll_stream
 
 FINAL_ORDER = ["attempt", "sent_ts", "log_id"]
 
-# Final create response per (delivered_key, endpoint), as kept between batches.
-FINALS = T.StructType(
-    [
-        T.StructField("delivered_key", T.StringType()),
-        T.StructField("endpoint", T.StringType()),
-        T.StructField("r", T.StructType([
-            T.StructField("attempt", T.IntegerType()),
-            T.StructField("sent_ts", T.TimestampType()),
-            T.StructField("log_id", T.LongType()),
-            T.StructField("code", T.IntegerType()),
-            T.StructField("result", T.StringType()),
-            T.StructField("location", T.StringType()),
-        ])),
-    ]
-)
+FINALS = schemas.CREATE_FINALS
 
 
 def final_create_stream(log: DataFrame) -> DataFrame:
@@ -83,19 +67,19 @@ def delivery_outcomes_stream(
     tune(spark)
     log = spark.readStream.schema(schemas.DELIVERY_LOG).option("maxFilesPerTrigger", 1).parquet(landing_dir)
     finals = final_create_stream(log)
-    store = StateStore(spark, os.path.join(out_dir, "state"))
-    seed = read_table(spark, data_dir, "post_ledger")
+    store = StateStore(spark, os.path.join(out_dir, "state"), seed_dir=data_dir)
     keys = ["delivered_key", "endpoint"]
 
     def batch(changed: DataFrame, batch_id: int) -> None:
         if store.committed("post_ledger", batch_id):
             return
-        prev = store.current("create_finals", FINALS)
+        touched = store.buckets_of("create_finals", changed, "delivered_key")
+        prev = store.current("create_finals", touched)
         merged = prev.join(changed.select(*keys), keys, "left_anti").unionByName(changed.select(*FINALS.fieldNames()))
-        store.stage("create_finals", merged, batch_id, FINALS)
-        finals_now = store.read("create_finals", batch_id, FINALS)
-        ledger = ledger_from_finals(finals_now, seed)
-        store.stage("post_ledger", ledger, batch_id)
+        store.stage("create_finals", merged, batch_id, touched)
+        finals_now = store.read("create_finals", batch_id)
+        ledger = ledger_from_finals(finals_now, store.current("post_ledger", touched))
+        store.stage("post_ledger", ledger, batch_id, touched)
         store.commit(batch_id, ["create_finals", "post_ledger"])
 
     return run_stream(finals.writeStream.outputMode("update").foreachBatch(batch), checkpoint, available_now)
