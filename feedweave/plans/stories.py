@@ -238,6 +238,7 @@ class StoryFlow:
                                        F.lit(None).cast("string").alias("feed_id"),
                                        F.lit(None).cast("int").alias("pos")))
         )
+        entries = entries.filter(F.col("k").isNotNull())
         feeds = entries.groupBy("content_key", "k").agg(F.max_by("v", "o").alias("v")).groupBy(
             "content_key"
         ).agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("new_feeds"))
