@@ -76,6 +76,7 @@ class StateStore:
         self.seed_dir = seed_dir
         self.buckets = buckets
         self._pending: dict[str, list[tuple[int, str | None]]] = {}
+        self._latest: dict[str, dict[int, str | None]] | None = None
 
     def _manifest_path(self) -> str:
         return os.path.join(self.root, "_manifest")
@@ -88,6 +89,19 @@ class StateStore:
                 return self.spark.createDataFrame([], MANIFEST)
             raise
 
+    def _latest_paths(self) -> dict[str, dict[int, str | None]]:
+        """Per table and bucket, the path of the newest committed version (read once, until a commit)."""
+        if self._latest is None:
+            rows = (
+                self.manifest().filter(F.col("bucket").isNotNull())
+                .groupBy("name", "bucket").agg(F.max_by("path", "version").alias("path")).collect()
+            )
+            latest: dict[str, dict[int, str | None]] = {}
+            for r in rows:
+                latest.setdefault(r["name"], {})[r["bucket"]] = r["path"]
+            self._latest = latest
+        return self._latest
+
     def committed(self, name: str, version: int) -> bool:
         found = self.manifest().filter((F.col("name") == name) & (F.col("version") == version))
         return found.limit(1).count() > 0
@@ -110,13 +124,8 @@ class StateStore:
         schema = schemas.STATE_SCHEMAS[name]
         key = STATE_KEYS[name]
         wanted = list(range(self.buckets)) if buckets is None else list(buckets)
-        latest = (
-            self.manifest().filter(F.col("name") == name)
-            .filter(F.col("bucket").isNotNull())
-            .groupBy("bucket").agg(F.max_by("path", "version").alias("path"))
-            .filter(F.col("bucket").isin(wanted)).collect()
-        )
-        written = {r.bucket: r.path for r in latest}
+        known = self._latest_paths().get(name, {})
+        written = {b: known[b] for b in wanted if b in known}
         parts = []
         paths = [p for p in written.values() if p is not None]
         if paths:
@@ -156,6 +165,7 @@ class StateStore:
         self.spark.createDataFrame(rows, "name string, version bigint, bucket int, path string").withColumn(
             "committed_at", F.current_timestamp()
         ).coalesce(1).write.mode("append").parquet(self._manifest_path())
+        self._latest = None
 
     def read(self, name: str, version: int) -> DataFrame:
         """Everything version `version` wrote (only the buckets it touched)."""
