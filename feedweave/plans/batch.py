@@ -90,12 +90,10 @@ def syndicate(
     for name, df in tables.items():
         # Only the buckets this run read are rewritten; the rest stay where they are.
         store.stage(name, df, batch_id, sorted(d.touched.get(name, set())))
+    feed_written, content_written = store.staged("feed_state"), store.staged("content_state")
     store.commit(batch_id, list(tables))
     append_errors(errors, spark)
-    return PassResult(
-        requests=requests, errors=errors,
-        feed_state=store.read("feed_state", batch_id), content_state=store.read("content_state", batch_id),
-    )
+    return PassResult(requests=requests, errors=errors, feed_state=feed_written, content_state=content_written)
 
 
 def syndicate_batch(spark: SparkSession, data_dir: str) -> DataFrame:

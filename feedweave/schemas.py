@@ -105,6 +105,10 @@ REQUESTS = _schema(
     ("delivered_key", S), ("step", S), ("method", S), ("endpoint", S), ("body", S),
 )
 
+# The requests a pass planned are committed with its state, so a replayed
+# batch publishes exactly the requests its committed state belongs to.
+STATE_SCHEMAS["requests"] = REQUESTS
+
 # Responses of a site, one row per attempt.
 RESPONSES = _schema(
     ("delivered_key", S), ("step", S), ("method", S), ("endpoint", S),

@@ -16,6 +16,7 @@ outer join of the stored table with the last update per key.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,7 @@ STATE_KEYS = {
     "planned_posts": "delivered_key",
     "planned_categories": "delivered_key",
     "create_finals": "delivered_key",
+    "requests": "delivered_key",
 }
 
 DEFAULT_BUCKETS = 64
@@ -77,6 +79,7 @@ class StateStore:
         self.buckets = buckets
         self._pending: dict[str, list[tuple[int, str | None]]] = {}
         self._latest: dict[str, dict[int, str | None]] | None = None
+        self._staged: dict[str, str] = {}
 
     def _manifest_path(self) -> str:
         return os.path.join(self.root, "_manifest")
@@ -141,14 +144,20 @@ class StateStore:
         return out.select(*schema.fieldNames())
 
     def stage(self, name: str, df: DataFrame, version: int, buckets: list[int] | None = None) -> None:
-        """Write the rows of `buckets` (default: all) as version `version`; visible after commit."""
+        """Write the rows of `buckets` (default: all) as version `version`; visible after commit.
+
+        Every attempt writes a new folder; a re-run of the batch never
+        touches what an earlier attempt wrote, and only the committed
+        attempt is ever read.
+        """
         schema = schemas.STATE_SCHEMAS[name]
         key = STATE_KEYS[name]
         wanted = list(range(self.buckets)) if buckets is None else list(buckets)
         rows = df.select(*schema.fieldNames()).withColumn("_bucket", bucket_of(key, self.buckets))
         rows = rows.filter(F.col("_bucket").isin(wanted))
-        base = self.path(name, version)
-        rows.write.mode("overwrite").partitionBy("_bucket").parquet(base)
+        base = os.path.join(self.path(name, version), f"attempt={uuid.uuid4().hex[:12]}")
+        rows.write.mode("errorifexists").partitionBy("_bucket").parquet(base)
+        self._staged[name] = base
         written = T.StructType(schema.fields + [T.StructField("_bucket", T.IntegerType())])
         present = {r._bucket for r in self.spark.read.schema(written).parquet(base).select("_bucket").distinct().collect()}
         self._pending[name] = [
@@ -167,16 +176,23 @@ class StateStore:
         ).coalesce(1).write.mode("append").parquet(self._manifest_path())
         self._latest = None
 
-    def read(self, name: str, version: int) -> DataFrame:
-        """Everything version `version` wrote (only the buckets it touched)."""
+    def version_rows(self, name: str, version: int) -> DataFrame:
+        """Everything committed as version `version` of `name`."""
+        schema = schemas.STATE_SCHEMAS[name]
+        paths = [
+            r.path for r in self.manifest()
+            .filter((F.col("name") == name) & (F.col("version") == version) & F.col("path").isNotNull())
+            .select("path").collect()
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def staged(self, name: str) -> DataFrame:
+        """Everything the last `stage` of `name` wrote (only the buckets it touched)."""
         schema = schemas.STATE_SCHEMAS[name]
         written = T.StructType(schema.fields + [T.StructField("_bucket", T.IntegerType())])
-        try:
-            return self.spark.read.schema(written).parquet(self.path(name, version)).select(*schema.fieldNames())
-        except AnalysisException as exc:
-            if exc.getCondition() == "PATH_NOT_FOUND":
-                return self.spark.createDataFrame([], schema)
-            raise
+        return self.spark.read.schema(written).parquet(self._staged[name]).select(*schema.fieldNames())
 
 
 def upsert_fields(state: DataFrame, updates: DataFrame, key: str, order: list[str], fields: list[str]) -> DataFrame:

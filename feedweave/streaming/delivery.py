@@ -13,7 +13,8 @@ from feedweave.operators import delivery
 from feedweave.plans.batch import syndicate
 from feedweave.plans.context import tune
 from feedweave.sources.state import StateStore
-from feedweave.streaming.feeds import batch_path, run_stream, poll_stream
+from feedweave.streaming.feeds import poll_stream, run_stream
+from feedweave.streaming.output import BatchOutput
 
 FINAL_ORDER = ["attempt", "sent_ts", "log_id"]
 
@@ -77,7 +78,7 @@ def delivery_outcomes_stream(
         prev = store.current("create_finals", touched)
         merged = prev.join(changed.select(*keys), keys, "left_anti").unionByName(changed.select(*FINALS.fieldNames()))
         store.stage("create_finals", merged, batch_id, touched)
-        finals_now = store.read("create_finals", batch_id)
+        finals_now = store.staged("create_finals")
         ledger = ledger_from_finals(finals_now, store.current("post_ledger", touched))
         store.stage("post_ledger", ledger, batch_id, touched)
         store.commit(batch_id, ["create_finals", "post_ledger"])
@@ -92,17 +93,21 @@ def syndicate_stream(
     """The whole pass per micro-batch of landed polls, with state carried in versioned tables.
 
     Publishers and subscribers are re-read every batch. A batch's requests
-    are written under its batch id; state versions are committed under the
-    same id, so a replayed batch finds its state committed and is not
-    applied twice.
+    are committed together with its state versions under the batch id, then
+    published once; a replayed batch finds its commit and is not applied
+    twice.
     """
     tune(spark)
     store = StateStore(spark, os.path.join(out_dir, "state"), seed_dir=data_dir)
 
+    out = BatchOutput(spark, out_dir)
+
     def batch(polls: DataFrame, batch_id: int) -> None:
-        if store.committed("content_state", batch_id):
+        if out.done(batch_id):
             return
-        result = syndicate(spark, data_dir, polls=polls, store=store, batch_id=batch_id)
-        result.requests.write.mode("overwrite").parquet(batch_path(out_dir, "requests", batch_id))
+        if not store.committed("requests", batch_id):
+            syndicate(spark, data_dir, polls=polls, store=store, batch_id=batch_id)
+        # Publish exactly the requests committed with this batch's state.
+        out.write(batch_id, {"requests": store.version_rows("requests", batch_id)})
 
     return run_stream(poll_stream(spark, landing_dir).writeStream.foreachBatch(batch), checkpoint, available_now)

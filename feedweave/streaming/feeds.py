@@ -8,14 +8,14 @@ time and no row is ever dropped for lateness (there is no watermark).
 
 Per-key state that must survive the stream's whole life (a feed's last
 fingerprint, a story's highest sequence) lives in `applyInPandasWithState`
-groups without timeout. Writes happen in `foreachBatch` into a folder per
-batch id, overwritten on replay, so a restarted query neither repeats nor
-loses output. Everything restarts from the checkpoint folder given.
+groups without timeout. Writes happen in `foreachBatch`; each batch's output
+is committed once (feedweave.streaming.output), so a restarted query
+neither repeats nor loses output. Everything restarts from the checkpoint
+folder given.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,6 +31,7 @@ from feedweave.operators import ingest, routing
 from feedweave.plans.context import Deployment, tune
 from feedweave.sources.registry import scan_publishers
 from feedweave.sources.tables import read_table
+from feedweave.streaming.output import BatchOutput
 
 
 def poll_stream(spark: SparkSession, landing_dir: str, max_files: int = 1) -> DataFrame:
@@ -43,10 +44,6 @@ def poll_stream(spark: SparkSession, landing_dir: str, max_files: int = 1) -> Da
     return polls.dropDuplicates(["feed_id", "poll_ts"])
 
 
-def batch_path(root: str, name: str, batch_id: int) -> str:
-    return os.path.join(root, name, f"batch={batch_id:09d}")
-
-
 def run_stream(query_writer, checkpoint: str, available_now: bool):
     w = query_writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
@@ -67,15 +64,19 @@ def feed_items_stream(
     """
     tune(spark)
 
+    out = BatchOutput(spark, out_dir)
+
     def batch(df: DataFrame, batch_id: int) -> None:
+        if out.done(batch_id):
+            return
         d = Deployment(spark, data_dir, polls=df)
         s = ingest.split_polls(df, d.publishers, dedupe=False)
         rows = s.rows.persist()
         split = ingest.Split(rows)
-        split.items.select("feed_id", "poll_ts", "pos", "item").write.mode(
-            "overwrite"
-        ).parquet(batch_path(out_dir, "items", batch_id))
-        split.errors.write.mode("overwrite").parquet(batch_path(out_dir, "errors", batch_id))
+        out.write(batch_id, {
+            "items": split.items.select("feed_id", "poll_ts", "pos", "item"),
+            "errors": split.errors,
+        })
         rows.unpersist()
 
     return run_stream(poll_stream(spark, landing_dir).writeStream.foreachBatch(batch), checkpoint, available_now)
@@ -133,8 +134,10 @@ def changes_stream(
         _judge_feed, CHANGE_OUT, CHANGE_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
+    out = BatchOutput(spark, out_dir)
+
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(batch_path(out_dir, "changes", batch_id))
+        out.write(batch_id, {"changes": df})
 
     return run_stream(judged.writeStream.outputMode("append").foreachBatch(batch), checkpoint, available_now)
 
@@ -203,21 +206,35 @@ def sequence_stream(
         _judge_sequence, SEQ_OUT, SEQ_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
+    out = BatchOutput(spark, out_dir)
+
     def batch(df: DataFrame, batch_id: int) -> None:
+        if out.done(batch_id):
+            return
         df.persist()
-        df.filter(F.col("sequence").isNotNull()).drop("token").write.mode("overwrite").parquet(
-            batch_path(out_dir, "sequences", batch_id))
-        df.filter(F.col("sequence").isNull()).select(
-            F.lit("story").alias("stage"), F.col("feed_id").alias("feed_key"), "poll_ts", "content_key",
-            F.concat(F.lit("sequence is not an integer: "), F.col("token")).alias("message"),
-        ).write.mode("overwrite").parquet(batch_path(out_dir, "errors", batch_id))
+        out.write(batch_id, {
+            "sequences": df.filter(F.col("sequence").isNotNull()).drop("token"),
+            "errors": df.filter(F.col("sequence").isNull()).select(
+                F.lit("story").alias("stage"), F.col("feed_id").alias("feed_key"), "poll_ts", "content_key",
+                F.concat(F.lit("sequence is not an integer: "), F.col("token")).alias("message"),
+            ),
+        })
         df.unpersist()
 
     return run_stream(judged.writeStream.outputMode("append").foreachBatch(batch), checkpoint, available_now)
 
 
-def read_results(spark: SparkSession, out_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Everything a stream wrote under `out_dir/name`, across batches."""
-    path = os.path.join(out_dir, name)
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path).drop("batch")
+ITEMS = T.StructType(
+    [
+        T.StructField("feed_id", T.StringType()),
+        T.StructField("poll_ts", T.TimestampType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("item", T.StringType()),
+    ]
+)
+SEQUENCES = T.StructType([f for f in SEQ_OUT.fields if f.name != "token"])
+
+
+def read_results(spark: SparkSession, out_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """Everything a stream committed under `name`, across batches."""
+    return BatchOutput(spark, out_dir).read(name, schema)
