@@ -90,8 +90,9 @@ def syndicate(
     for name, df in tables.items():
         # Only the buckets this run read are rewritten; the rest stay where they are.
         store.stage(name, df, batch_id, sorted(d.touched.get(name, set())))
+    store.stage("requests", requests, batch_id)
     feed_written, content_written = store.staged("feed_state"), store.staged("content_state")
-    store.commit(batch_id, list(tables))
+    store.commit(batch_id, [*tables, "requests"])
     append_errors(errors, spark)
     return PassResult(requests=requests, errors=errors, feed_state=feed_written, content_state=content_written)
 
