@@ -16,6 +16,7 @@ outer join of the stored table with the last update per key.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -156,10 +157,12 @@ class StateStore:
         rows = df.select(*schema.fieldNames()).withColumn("_bucket", bucket_of(key, self.buckets))
         rows = rows.filter(F.col("_bucket").isin(wanted))
         base = os.path.join(self.path(name, version), f"attempt={uuid.uuid4().hex[:12]}")
-        rows.write.mode("errorifexists").partitionBy("_bucket").parquet(base)
+        # One task per bucket, so each bucket is one file rather than one per input task.
+        rows.repartition("_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(base)
         self._staged[name] = base
         written = T.StructType(schema.fields + [T.StructField("_bucket", T.IntegerType())])
-        present = {r._bucket for r in self.spark.read.schema(written).parquet(base).select("_bucket").distinct().collect()}
+        files = self.spark.read.schema(written).parquet(base).inputFiles()
+        present = {int(m.group(1)) for m in (re.search(r"_bucket=(\d+)", f) for f in files) if m}
         self._pending[name] = [
             (b, os.path.join(base, f"_bucket={b}") if b in present else None) for b in wanted
         ]
