@@ -228,6 +228,26 @@ POST_MAPPINGS: dict[str, Callable[[Column, Column], Column]] = {
 STAGES = {"pointer": "MultiPhase", "story": "Story", "post": "WordPress"}
 
 
+def register_format(
+    feed_type: str,
+    story: Callable[[Column], Column] | None = None,
+    post: Callable[[Column, Column], Column] | None = None,
+    pointer: Callable[[Column], Column] | None = None,
+) -> None:
+    """Plug in a new feed type: functions from the read document parts to the
+    story, post and pointer structs (the same fields as the built-in ones).
+
+    Registered names become `{feed_type}_Story`, `{feed_type}_WordPress` and
+    `{feed_type}_MultiPhase`; every job dispatches on them by name.
+    """
+    if story is not None:
+        STORY_MAPPINGS[feed_type] = story
+    if post is not None:
+        POST_MAPPINGS[feed_type] = post
+    if pointer is not None:
+        POINTER_MAPPINGS[feed_type] = pointer
+
+
 def known_mappings() -> list[str]:
     return (
         [f"{t}_MultiPhase" for t in POINTER_MAPPINGS]

@@ -111,3 +111,39 @@ def syndicate_stream(
         out.write(batch_id, {"requests": store.version_rows("requests", batch_id)})
 
     return run_stream(poll_stream(spark, landing_dir).writeStream.foreachBatch(batch), checkpoint, available_now)
+
+
+def live_syndicate_stream(
+    spark: SparkSession, data_dir: str, transport, landing_dir: str, out_dir: str, checkpoint: str,
+    interval: str = "60 seconds",
+):
+    """Poll every publisher on a timer and run the whole pass on what was fetched.
+
+    A `rate` source ticks once per trigger; each micro-batch re-reads the
+    publishers, fetches their feeds through `transport` (grouped by host),
+    lands the polls in `landing_dir` (the archive the batch jobs read), and
+    runs the pass on them with state carried between batches.
+    """
+    from feedweave.plans.context import Deployment
+    from feedweave.sources.fetch import feed_fetch
+
+    tune(spark)
+    store = StateStore(spark, os.path.join(out_dir, "state"), seed_dir=data_dir)
+    out = BatchOutput(spark, out_dir)
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+
+    def batch(_ticks: DataFrame, batch_id: int) -> None:
+        if out.done(batch_id):
+            return
+        if not store.committed("requests", batch_id):
+            publishers = Deployment(spark, data_dir).publishers
+            landed = os.path.join(landing_dir, f"batch={batch_id:09d}")
+            feed_fetch(publishers, transport).write.mode("errorifexists").parquet(landed)
+            polls = spark.read.schema(schemas.FEED_POLLS).parquet(landed)
+            syndicate(spark, data_dir, polls=polls, store=store, batch_id=batch_id)
+        out.write(batch_id, {"requests": store.version_rows("requests", batch_id)})
+
+    return (
+        ticks.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+        .trigger(processingTime=interval).start()
+    )

@@ -106,3 +106,16 @@ def test_unknown_type_and_bad_xml(spark):
 def test_image_name_slug(spark):
     df = spark.createDataFrame([("snow day.v2.jpg",)], "n string")
     assert df.select(slugify("n")).first()[0] == "snow-day.v2.jpg"
+
+
+def test_register_format_plugs_in_by_name(spark):
+    formats.register_format(
+        "Wire2",
+        story=lambda d: formats.STORY_MAPPINGS["RSS"](d),
+    )
+    try:
+        r = mapped(spark, "Wire2", RSS_ITEM)
+        assert r.story.guid == "http://example.com/1"
+        assert "Wire2_Story" in formats.known_mappings()
+    finally:
+        del formats.STORY_MAPPINGS["Wire2"]

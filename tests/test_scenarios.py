@@ -2,12 +2,14 @@
 
 import datetime as dt
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedweave import schemas
 from feedweave.plans import config, delivery, feeds, ingest, stories
+from feedweave.sources.transport import Response, Transport
 
 ATOM = "http://www.w3.org/2005/Atom"
 T0 = dt.datetime(2026, 9, 1, 12, 0, 0)
@@ -154,3 +156,30 @@ def test_tags_keep_repeats_and_stop_at_a_bad_id(spark, deployment):
             .filter(F.col("feed_id") == "wire").collect()}
     assert tags[0] == [5, 5]
     assert tags[1] == [5]
+
+
+class FeedServer(Transport):
+    """Serves one made-up RSS feed for every publisher URL (test double, no network)."""
+
+    def send(self, method, url, body, credential_ref, row):
+        return Response(200, rss([item("live1")]))
+
+
+def test_live_stream_fetches_and_plans(spark, deployment, tmp_path):
+    from feedweave.streaming import delivery as sdelivery
+    from feedweave.streaming.output import BatchOutput
+
+    out = str(tmp_path / "out")
+    q = sdelivery.live_syndicate_stream(
+        spark, deployment, FeedServer(), str(tmp_path / "landing"), out, str(tmp_path / "ckpt"), interval="1 second"
+    )
+    try:
+        results = BatchOutput(spark, out)
+        deadline = time.time() + 240
+        while not results.done(0) and time.time() < deadline:
+            time.sleep(2)
+    finally:
+        q.stop()
+    requests = BatchOutput(spark, out).read("requests", schemas.REQUESTS)
+    keys = {r.delivered_key for r in requests.filter(F.col("step") == "create_post").collect()}
+    assert "delivered:WordPress:a:SRC:content:rss:live1" in keys
