@@ -98,6 +98,20 @@ class _Split:
         return self.by_ns if self.by_ns else self.by_name
 
 
+_LEADING = re.compile(rb"(?:\xef\xbb\xbf)?[ \t\r\n]*")
+_DOCTYPE = re.compile(rb"<!DOCTYPE[^\[>]*(?:\[[^\]]*\])?[^>]*>[ \t\r\n]*")
+
+
+def prolog_start(data: bytes) -> int:
+    """Where parsing starts: after a leading BOM and blank space, and after a DOCTYPE
+    that comes before the XML declaration. A DOCTYPE is ignored, never fetched."""
+    pos = _LEADING.match(data).end()
+    doctype = _DOCTYPE.match(data, pos)
+    if doctype is not None and data.startswith(b"<?xml", doctype.end()):
+        pos = doctype.end()
+    return pos
+
+
 def _attr_escape(value: str) -> str:
     return value.replace("&", "&amp;").replace("<", "&lt;").replace('"', "&quot;")
 
@@ -130,7 +144,9 @@ def split_items(body: str, element: str, namespace: str | None):
     """
     if body is None:
         return "empty body", []
-    data = body.encode("utf-8")
+    whole = body.encode("utf-8")
+    offset = prolog_start(whole)
+    data = whole[offset:]
     split = _Split(data, element, namespace)
     try:
         found = split.run()
@@ -139,7 +155,7 @@ def split_items(body: str, element: str, namespace: str | None):
     found.sort(key=lambda r: r[0])
     items = []
     for start, end, qname, inherited, own in found:
-        src = data[start:end].decode("utf-8")
+        src = whole[offset + start: offset + end].decode("utf-8")
         items.append((src, 1 + len(qname), _declarations(inherited, own)))
     return None, items
 
@@ -259,8 +275,9 @@ def _path(el, *steps):
 def _parse(xml: str):
     if xml is None:
         raise ValueError("no document")
+    data = xml.encode("utf-8")
     parser = ET.XMLParser()
-    parser.feed(xml)
+    parser.feed(data[prolog_start(data):])
     return parser.close()
 
 

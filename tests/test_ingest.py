@@ -13,6 +13,16 @@ def canonical(el) -> str:
     return ET.canonicalize(ET.tostring(el, encoding="unicode"))
 
 
+def lenient(body: str) -> str:
+    """Drop a leading BOM and blank space, and a DOCTYPE ahead of the XML declaration."""
+    text = body.lstrip("\ufeff \t\r\n")
+    if text.startswith("<!DOCTYPE"):
+        rest = text[text.index(">") + 1:].lstrip(" \t\r\n")
+        if rest.startswith("<?xml"):
+            text = rest
+    return text
+
+
 def expected_items(folder):
     con = duckdb.connect()
     polls = con.execute(
@@ -27,7 +37,7 @@ def expected_items(folder):
         if pubid is None or not pubid.lstrip("+-").isdigit() or status is None or not 200 <= status < 300 or body is None:
             continue
         try:
-            root = ET.fromstring(body)
+            root = ET.fromstring(lenient(body))
         except ET.ParseError:
             continue
         found = [e for e in root.iter(f"{{{ns}}}{element}")] if ns else []

@@ -49,5 +49,15 @@ def test_bad_bodies():
     assert err is None and len(items) == 1
 
 
+def test_leading_bom_blank_lines_and_early_doctype_are_ignored():
+    for prefix in ["\ufeff  \n", '<!DOCTYPE rss SYSTEM "https://dtd.example.invalid/rss.dtd">', "\n\n"]:
+        body = prefix + '<?xml version="1.0" encoding="UTF-8"?><rss><item>é</item></rss>'
+        err, items = split_items(body, "item", None)
+        assert err is None
+        assert [s for s, _, _ in items] == ["<item>é</item>"]
+    # Text before the declaration is still malformed.
+    assert split_items('x<?xml version="1.0"?><rss/>', "item", None)[0] is not None
+
+
 def test_no_items():
     assert split_items("<rss><channel/></rss>", "item", None) == (None, [])
