@@ -93,8 +93,3 @@ def split_polls(polls: DataFrame, publishers: DataFrame, dedupe: bool = True) ->
         "has_publisher", "item_element", "item_namespace", "reverse",
     ).mapInPandas(X.split_polls, X.SPLIT_SCHEMA)
     return Split(rows=rows)
-
-
-def with_publishers(items: DataFrame, publishers: DataFrame, *cols: str) -> DataFrame:
-    """Attach publisher settings to rows keyed by feed_id (broadcast of the small side)."""
-    return items.join(publishers.select("feed_id", *cols), "feed_id", "inner")

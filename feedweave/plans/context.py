@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from feedweave import schemas, workspace
 from feedweave.operators import changes, ingest
 from feedweave.sources import registry as reg
-from feedweave.sources.errors import union_errors
 from feedweave.sources.state import STATE_KEYS, STATE_TABLES, StateStore
 from feedweave.sources.tables import read_table
 
@@ -139,6 +138,3 @@ class Deployment:
             "feed_id",
         )
 
-    def errors(self, *frames: DataFrame) -> DataFrame:
-        return union_errors(*frames)
-

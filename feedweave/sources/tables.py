@@ -20,12 +20,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     selects afterwards, so callers should not pre-select.
     """
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """The same table read as a file stream (each new file is a micro-batch)."""
-    return (
-        spark.readStream.schema(schemas.TABLES[name])
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(table_path(data_dir, name))
-    )
