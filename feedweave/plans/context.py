@@ -24,7 +24,9 @@ ARROW_BATCH_ROWS = 256
 
 
 def tune(spark: SparkSession) -> None:
-    """Keep Arrow batches small: a feed body can be hundreds of kilobytes."""
+    """Ship the library to the executors and keep Arrow batches small (a feed body can be
+    hundreds of kilobytes)."""
+    workspace.ship_library(spark)
     current = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
     if current > ARROW_BATCH_ROWS:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARROW_BATCH_ROWS))

@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedweave import workspace
+
 
 @dataclass
 class Response:
@@ -112,6 +114,7 @@ def send(requests: DataFrame, transport: Transport, attempts: int = 2, by: str =
     response row. Responses should be written before anything reads them:
     a lost task may be re-run, and a request is not idempotent.
     """
+    workspace.ship_library(requests.sparkSession)
     cols = ["request_id", "method", "url", "body", "credential_ref"]
     extra = [c for c in requests.columns if c not in cols and c != by]
     r = requests.repartition(by).sortWithinPartitions(by, "request_id")

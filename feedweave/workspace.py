@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,3 +53,38 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     path = run_folder(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str) -> None:
+    """Make a Python package importable on every executor (like `--py-files`).
+
+    The package is zipped on the driver once per Spark application and added
+    with `addPyFile`; Spark copies it to the executors and puts it on their
+    Python path. Jobs whose pandas functions live in the package call this
+    before running.
+    """
+    sc = spark.sparkContext
+    package_dir = os.path.abspath(package_dir)
+    key = (sc.applicationId, package_dir)
+    if key in _SHIPPED:
+        return
+    name = os.path.basename(package_dir)
+    folder = tempfile.mkdtemp(prefix=f"{name}-code-")
+    archive = os.path.join(folder, f"{name}.zip")
+    parent = os.path.dirname(package_dir)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _dirs, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(dirpath, f)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Ship this library to the executors (its XML readers and transports run there)."""
+    ship_package(spark, os.path.dirname(os.path.abspath(__file__)))
