@@ -99,3 +99,15 @@ SELECT regexp_extract(key, '^taxonomy:([^:]*):([^:]*):([^:]*):tag:(.*)$', 1) AS
 FROM registry
 WHERE regexp_matches(key, '^taxonomy:[^:]*:[^:]*:[^:]*:tag:')
 """
+
+# Reference SQL (DuckDB): the slug of each publisher category.
+CATEGORY_SLUGS_SQL = r"""
+SELECT substr(key, 12) AS feed_id, fields['cat'] AS cat,
+       regexp_replace(
+         regexp_replace(
+           regexp_replace(regexp_replace(fields['cat'], '[ \t\n\x0B\f\r]', '-', 'g'), '[^a-zA-Z0-9._-]', '', 'g'),
+           '-{2,}', '-', 'g'),
+         '^\.([a-zA-Z]{2,5}[0-9]*)\.$', '.\1_.') AS slug
+FROM registry
+WHERE starts_with(key, 'publishers:') AND fields['cat'] IS NOT NULL
+"""
