@@ -111,3 +111,19 @@ SELECT substr(key, 12) AS feed_id, fields['cat'] AS cat,
 FROM registry
 WHERE starts_with(key, 'publishers:') AND fields['cat'] IS NOT NULL
 """
+
+# Reference SQL (DuckDB): delivered-key prefix of every subscription key naming a typed publisher's feed.
+SUBSCRIPTION_PREFIXES_SQL = r"""
+WITH pubs AS (
+  SELECT substr(key, 12) AS feed_id, fields['source'] AS source FROM registry
+  WHERE starts_with(key, 'publishers:') AND regexp_full_match(coalesce(fields['pubid'], ''), '[+-]?[0-9]+')
+    AND TRY_CAST(fields['pubid'] AS INTEGER) IS NOT NULL),
+subs AS (
+  SELECT key, fields['type'] AS type, fields['name'] AS name FROM registry
+  WHERE starts_with(key, 'subscribers:') AND len(string_split(key, ':')) >= 3)
+SELECT s.key AS subscriber_key, p.feed_id,
+       replace(concat_ws(':', 'delivered', coalesce(s.type, 'null'), coalesce(s.name, 'null'),
+                         coalesce(p.source, 'null')), 'http://', '') AS prefix
+FROM subs s JOIN pubs p
+  ON ends_with(s.key, ':' || p.feed_id) AND length(s.key) >= length('subscribers::' || p.feed_id)
+"""
