@@ -11,6 +11,7 @@ from __future__ import annotations
 import array
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -106,6 +107,12 @@ class WordIds(dict):
         return tokens, np.add.reduceat(counts, starts + np.arange(len(starts)))
 
 
+@lru_cache(maxsize=1)
+def _word_ids(tokenizer_json: str) -> WordIds:
+    """The words that this process has encoded so far; later tasks go on with them."""
+    return WordIds(tokenizer_json)
+
+
 def _slices(texts: pa.StringArray, size: int = 8 << 20):
     """The texts in runs of about `size` bytes; a longer text stands alone."""
     ends, first = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy()), 0
@@ -127,7 +134,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, order: list[st
     shared = spark.sparkContext.broadcast(tokenizer_json)
 
     def encode(batches):
-        known, before = WordIds(shared.value), 0
+        known, before = _word_ids(shared.value), 0
         for batch in batches:
             done = 0
             for texts in _slices(batch["text"]):
