@@ -30,11 +30,15 @@ LEAKS = "doc_id long, item_id long, first_word long, shared double, answer boole
 _SLICE = 500_000
 
 
+def _words(texts) -> tuple[np.ndarray, np.ndarray]:
+    return word_hashes([t and t.lower() for t in texts], NOT_ALNUM)
+
+
 def _word_rows(batches):
     for batch in batches:
         for first in range(0, len(batch), 500):
             part = batch[first : first + 500]
-            words, starts = word_hashes(part["text"].tolist(), NOT_ALNUM)
+            words, starts = _words(part["text"])
             short = (words >> np.uint64(48)).astype(np.uint16)
             yield pd.DataFrame({"doc_id": part["doc_id"].array,
                                 "words": [short[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])]})
@@ -53,12 +57,24 @@ def _joined(batches):
             first = last
 
 
-def _steps(starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(first word of each run of `size` words, its document); the last run of a document may be shorter."""
+def _steps(terms: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(terms of each run of `size` words, its first word, its document); a short last run is filled up with `TERMS`."""
     counts = -(-np.diff(starts) // size)
     document = np.repeat(np.arange(len(counts)), counts)
     number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    return starts[document] + number * size, document
+    first = starts[document] + number * size
+    place = first[:, None] + np.arange(size)
+    inside = place < starts[document + 1][:, None]
+    return np.where(inside, terms[np.minimum(place, len(terms) - 1)] % TERMS, TERMS), first, document
+
+
+def _sums(vectors: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """The sum of the vectors of the terms of each run."""
+    vectors = np.vstack([vectors, np.zeros_like(vectors[:1])])
+    total = vectors[runs[:, 0]]
+    for i in range(1, runs.shape[1]):
+        total += vectors[runs[:, i]]
+    return total
 
 
 def _add_up(parts: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
@@ -82,11 +98,11 @@ def _inverse_frequency(words: DataFrame) -> np.ndarray:
     def count(batches):
         total = np.zeros(TERMS + 1)
         for _, terms, starts in _joined(batches):
-            firsts, _ = _steps(starts, 2 * STEP)
-            passage = np.repeat(np.arange(len(firsts)), np.diff(np.append(firsts, len(terms))))
-            seen = np.unique(passage * TERMS + terms % TERMS)
-            total[:TERMS] += np.bincount(seen % TERMS, minlength=TERMS)
-            total[TERMS] += len(firsts)
+            runs = np.sort(_steps(terms, starts, 2 * STEP)[0], axis=1)
+            again = np.zeros(runs.shape, bool)
+            again[:, 1:] = runs[:, 1:] == runs[:, :-1]
+            total += np.bincount(runs[~again], minlength=TERMS + 1)
+            total[TERMS] += (runs[:, -1] != TERMS).sum()
         yield pd.DataFrame({"sums": [total.tobytes()]})
 
     total = _add_up(words.mapInPandas(count, "sums binary"), (TERMS + 1,))
@@ -101,12 +117,11 @@ def _latent_space(words: DataFrame, items: list[np.ndarray], weight: np.ndarray,
     def multiply(batches):
         total = np.zeros((TERMS, CORPUS_AXES))
         for _, terms, starts in _joined(batches):
-            terms = terms % TERMS
-            firsts, _ = _steps(starts, 2 * STEP)
-            passages = np.add.reduceat(start[terms], firsts, axis=0)
-            sizes = np.diff(np.append(firsts, len(terms)))
+            runs = _steps(terms, starts, 2 * STEP)[0]
+            passages = _sums(start, runs)
             for axis in range(CORPUS_AXES):
-                total[:, axis] += np.bincount(terms, np.repeat(passages[:, axis], sizes), TERMS)
+                weights = np.repeat(passages[:, axis], runs.shape[1])
+                total[:, axis] += np.bincount(runs.ravel(), weights, TERMS + 1)[:TERMS]
         yield pd.DataFrame({"sums": [total.tobytes()]})
 
     corpus = weight[:, None] * _add_up(words.mapInPandas(multiply, "sums binary"), (TERMS, CORPUS_AXES))
@@ -128,7 +143,7 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.4, shared: float = 0.8, reworded: float = 0.6) -> DataFrame:
+def leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.7, shared: float = 0.8, reworded: float = 0.6) -> DataFrame:
     """(doc_id, item_id, first_word, shared, answer) for each benchmark item found in a document.
 
     A document of `docs` (doc_id, text) has an item of `benchmark` (item_id,
@@ -140,7 +155,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.4, shared: fl
     spark = docs.sparkSession
     workspace.ship_library(spark)
     items = [r for r in benchmark.where("item_id is not null and text is not null").select("item_id", "text").collect()]
-    hashes, starts = word_hashes([r["text"] for r in items], NOT_ALNUM)
+    hashes, starts = _words(r["text"] for r in items)
     short = (hashes >> np.uint64(48)).astype(np.uint16)
     parts = [(r["item_id"], short[i : min(i + PART, b)]) for r, a, b in zip(items, starts[:-1], starts[1:])
              for i in range(a, b, PART) if min(i + PART, b) - i >= min(b - a, PART // 2)]
@@ -149,7 +164,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.4, shared: fl
     words = workspace.materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
         _word_rows, "doc_id long, words binary"), spark, "words")
     weight = _inverse_frequency(words)
-    basis = (weight[:, None] * _latent_space(words, [p for _, p in parts], weight)).astype(np.float32)
+    basis = (weight[:, None] ** 2 * _latent_space(words, [p for _, p in parts], weight)).astype(np.float32)
     targets = np.stack([basis[p % TERMS].sum(axis=0) for _, p in parts])
     targets /= np.linalg.norm(targets, axis=1, keepdims=True) + 1e-9
     space = spark.sparkContext.broadcast((basis, targets.T.copy(), parts))
@@ -157,9 +172,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.4, shared: fl
     def search(batches):
         basis, targets, parts = space.value
         for ids, words, starts in _joined(batches):
-            firsts, document = _steps(starts, STEP)
-            windows = np.add.reduceat(basis[words % TERMS], firsts, axis=0)
-            windows[:-1] += np.where((document[1:] == document[:-1])[:, None], windows[1:], 0)
+            runs, firsts, document = _steps(words, starts, STEP)
+            windows = _sums(basis, runs)
+            windows[:-1] += windows[1:] * (document[1:] == document[:-1])[:, None]
             windows /= np.linalg.norm(windows, axis=1, keepdims=True) + 1e-9
             best: dict[tuple[int, int], tuple] = {}
             for window, part in zip(*(x.tolist() for x in np.nonzero(windows @ targets >= cosine))):
