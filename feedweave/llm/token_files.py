@@ -24,7 +24,7 @@ from feedweave.llm import small
 
 END_ID = 0
 #: Words whose ids a task remembers; beyond that it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 FILE_ROWS = "doc_id long, before long, n_tokens long, tokens array<int>"
 
 #: Texts where white space stands on both sides of a space are encoded whole: a token may hold all of it.
