@@ -6,6 +6,8 @@ so it runs inside whole-stage code generation with no Python in the path.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -76,13 +78,14 @@ def after(text, delim: str) -> Column:
     return F.when(i > 0, t.substr(i + F.lit(len(delim)), F.lit(1 << 30))).otherwise(F.lit(""))
 
 
-def ascii_entities(text) -> Column:
+def ascii_entities(text, in_json: bool = False) -> Column:
     """Encode a string as ASCII.
 
     Code points 32-126 stay. A non-ASCII code point becomes `&#N;`, except
     U+FFFD which becomes `&#8212;`, and an immediate repeat of an encoded code
     point is dropped. Afterwards literal escape texts such as `\\u2019` fold
-    to their ASCII look-alikes.
+    to their ASCII look-alikes. With `in_json` the string is serialized JSON,
+    where a backslash of a value stands doubled, and the result is valid JSON too.
     """
     t = _col(text)
     deduped = F.regexp_replace(t, "([^\\x20-\\x7E])\\1+", "$1")
@@ -99,6 +102,8 @@ def ascii_entities(text) -> Column:
     )
     out = encoded
     for src, dst in ESCAPE_FOLDS:
+        if in_json:
+            src, dst = src.replace("\\", "\\\\"), json.dumps(dst)[1:-1]
         out = F.replace(out, _lit(src), _lit(dst))
     return F.when(t.isNotNull(), out)
 

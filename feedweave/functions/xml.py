@@ -88,7 +88,7 @@ class _Split:
             rec[1] = self.data.index(b">", self.parser.CurrentByteIndex) + 1
 
     def run(self):
-        p = expat.ParserCreate(namespace_separator=_SEP)
+        p = expat.ParserCreate("utf-8", _SEP)  # bodies are text already, whatever encoding they declare
         p.namespace_prefixes = True
         p.StartNamespaceDeclHandler = self.ns_decl
         p.StartElementHandler = self.start
@@ -276,7 +276,7 @@ def _parse(xml: str):
     if xml is None:
         raise ValueError("no document")
     data = xml.encode("utf-8")
-    parser = ET.XMLParser()
+    parser = ET.XMLParser(encoding="utf-8")
     parser.feed(data[prolog_start(data):])
     return parser.close()
 

@@ -55,7 +55,7 @@ def syndicate(
     Requests are written before anything could send them; the feed, content
     and planning state of the keys this pass saw is committed as version
     `batch_id`, with this pass's failures reset last so the next pass
-    retries them.
+    retries them. Errors of the configuration reset nothing.
     """
     store = store or StateStore(spark, workspace.run_folder(spark, "state"), seed_dir=data_dir)
     d = Deployment(spark, data_dir, polls=polls, state=store, feed_gate=True)
@@ -63,14 +63,15 @@ def syndicate(
     f = DeliveryFlow(s)
 
     requests = workspace.materialize(plan_requests(f), spark, f"requests-{batch_id}")
-    errors = union_errors(
-        d.publisher_errors, d.split.errors, s.loaded[1], s.story_errors(), s.guid_errors(), f.errors()
-    )
-    errors = workspace.materialize(errors, spark, f"errors-{batch_id}")
+    failures = workspace.materialize(
+        union_errors(d.split.errors, s.loaded[1], s.story_errors(), s.guid_errors()), spark, f"failures-{batch_id}")
+    # A retry can't mend a wrong setting, so these errors are logged and reset nothing.
+    settings = union_errors(d.publisher_errors, f.errors())
+    errors = workspace.materialize(union_errors(failures, settings), spark, f"errors-{batch_id}")
 
     content = s.provenance(base=s.pointer_updates())
     feed_state = d.next_feed_state()
-    wanted = resets.existing_resets(resets.wanted_resets(errors), feed_state, content, f.post_ledger)
+    wanted = resets.existing_resets(resets.wanted_resets(failures), feed_state, content, f.post_ledger)
     feed_state = resets.apply_resets(feed_state, wanted, "feed", "feed_key", ["md5"])
     content = resets.apply_resets(content, wanted, "content", "content_key", ["md5", "update_token"])
 

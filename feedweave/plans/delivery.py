@@ -131,7 +131,7 @@ class DeliveryFlow:
             F.col("post.title").alias("title"), F.col("post.date").alias("date"),
             F.col("post.content").alias("content"), F.col("post.excerpt").alias("excerpt"),
             cats.alias("categories"), "tags", F.col("user_id").alias("author"),
-            ascii_entities(F.to_json(payload)).alias("body"), F.col("post.images").alias("images"),
+            ascii_entities(F.to_json(payload), in_json=True).alias("body"), F.col("post.images").alias("images"),
         )
 
     def category_adds(self) -> DataFrame:
@@ -291,10 +291,12 @@ def update_posts(spark: SparkSession, data_dir: str, republish: bool = True) ->
     rows = st.filter(F.col("posted") & F.col("ledger_post_id").isNotNull()
                      & (F.col("status") == changes.UPDATED) & F.lit(republish))
     by_hash = rows.filter(F.col("update_check_type") == "content").select("delivered_key", *ARRIVAL, "md5")
-    by_seq = rows.filter(F.col("update_check_type") == "sequence").select(
-        "delivered_key", *ARRIVAL, to_int("token").alias("sequence"))
+    # Stories without a sequence count as 0, and a stale version never lowers the stored one.
+    by_seq = rows.filter(F.col("update_check_type") == "sequence").groupBy("delivered_key").agg(
+        F.max(F.coalesce(to_int("token"), F.lit(0))).alias("_newest"))
     ledger = upsert_fields(f.post_ledger, by_hash, "delivered_key", ARRIVAL, ["md5"])
-    ledger = upsert_fields(ledger, by_seq, "delivered_key", ARRIVAL, ["sequence"])
+    ledger = ledger.join(by_seq, "delivered_key", "left").withColumn(
+        "sequence", F.greatest("sequence", "_newest")).drop("_newest")
     workspace.materialize(ledger, spark, "post_ledger")
     return rows.select(
         "delivered_key", *ITEM_KEY, F.col("ledger_post_id").alias("post_id"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedweave import workspace
 from feedweave.functions.text import json_field
 from feedweave.sources.transport import Transport, host_of, send
 
@@ -59,11 +60,16 @@ def media_fetch(images: DataFrame, transport: Transport) -> DataFrame:
 
 
 def post_readback(ledger: DataFrame, transport: Transport, transport_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Read delivered posts back from their sites as id, location and body."""
-    reqs = ledger.filter(F.col("location").isNotNull()).select(
-        F.col("delivered_key").alias("request_id"), F.lit("GET").alias("method"), F.col("location").alias("url"),
+    """Read delivered posts back from their sites as id, location and body.
+
+    `ledger` has the post ledger's columns and the site's `api_url`, which
+    with the post id gives the address of a post without a location.
+    """
+    url = F.coalesce("location", F.concat("api_url", F.lit("posts/"), F.col("post_id").cast("string")))
+    reqs = ledger.filter(url.isNotNull()).select(
+        F.col("delivered_key").alias("request_id"), F.lit("GET").alias("method"), url.alias("url"),
         F.lit(None).cast("string").alias("body"), F.lit(None).cast("string").alias("credential_ref"),
-        host_of("location").alias("host"), *transport_columns,
+        host_of(url).alias("host"), *transport_columns,
     )
     resp = send(reqs, transport, attempts=1)
     ok = resp.filter((F.col("code") >= 200) & (F.col("code") < 300))
@@ -79,17 +85,18 @@ def deliver(requests: DataFrame, transport: Transport, attempts: int = 2,
     """Send planned requests (delivered_key, step, method, endpoint, body, credential_ref).
 
     Grouped by site host; a non-2xx response is retried once at once. Returns
-    one response row per attempt, in the delivery_log layout.
+    one response row per attempt, in the delivery_log layout. Everything is sent
+    before this returns: the result is the written table of responses, and
+    reading it sends nothing again. Requests to one endpoint are told apart.
     `transport_columns` are extra request columns handed to the transport.
     """
-    keyed = requests.withColumn(
-        "request_id", F.concat_ws("\u0001", "delivered_key", "step", "endpoint")
-    )
+    spark = requests.sparkSession
+    keyed = workspace.materialize(requests.withColumn("request_id", F.uuid()), spark, "sent-requests")
     reqs = keyed.select(
         "request_id", "method", F.col("endpoint").alias("url"), "body", "credential_ref",
         host_of("endpoint").alias("host"), *transport_columns,
     )
-    resp = send(reqs, transport, attempts=attempts)
+    resp = workspace.materialize(send(reqs, transport, attempts=attempts), spark, "responses")
     return resp.join(
         keyed.select("request_id", "delivered_key", "step", "method", "endpoint"), "request_id"
     ).select("delivered_key", "step", "method", "endpoint", "attempt", "code", "result", "location", "sent_ts")

@@ -86,6 +86,10 @@ RESPONSE_SCHEMA = T.StructType(
 )
 
 
+#: Tasks that may send to one host at the same time.
+TASKS_PER_HOST = 4
+
+
 def _send_all(transport: Transport, attempts: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -117,7 +121,8 @@ def send(requests: DataFrame, transport: Transport, attempts: int = 2, by: str =
     workspace.ship_library(requests.sparkSession)
     cols = ["request_id", "method", "url", "body", "credential_ref"]
     extra = [c for c in requests.columns if c not in cols and c != by]
-    r = requests.repartition(by).sortWithinPartitions(by, "request_id")
+    part = F.pmod(F.xxhash64("request_id"), F.lit(TASKS_PER_HOST))
+    r = requests.repartition(by, part).sortWithinPartitions(by, "request_id")
     return r.select(*cols, *extra).mapInPandas(_send_all(transport, attempts), RESPONSE_SCHEMA)
 
 
