@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweave.functions.text import is_success
-from feedweave.operators import changes
+from feedweave.functions.text import is_success, to_int
+from feedweave.operators import changes, routing
+from feedweave.operators.formats import STORY_MAPPINGS
 from feedweave.operators.ingest import distinct_polls
 from feedweave.plans.context import Deployment
+from feedweave.plans.delivery import ACCESS_TYPES, CHECK_TYPES
+from feedweave.sources.registry import feed_suffixes, field, publisher_rows, scan_subscribers, scan_taxonomy
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +80,49 @@ SELECT site, step, count(*) AS requests, sum(attempts) AS attempts,
        round(sum(CASE WHEN final_code BETWEEN 200 AND 299 THEN 1 ELSE 0 END) / count(*), 4) AS success_rate
 FROM per_request GROUP BY ALL
 """
+
+
+def registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settings that would make polls, stories or deliveries fail: one row (key, problem, value) for each.
+
+    An absent setting counts as invalid, and nothing is trimmed. `value` is the
+    setting as stored.
+    """
+    registry = Deployment(spark, data_dir).registry
+    publishers = publisher_rows(registry).withColumn("key", F.concat(F.lit("publishers:"), "feed_id"))
+    subscribers = scan_subscribers(registry)
+    named = feed_suffixes(subscribers).select("feed_id", "subscriber_key")
+    by_sequence = (F.col("update_check_type") == "sequence") & F.col("feed_type").isin(*CHECK_TYPES["sequence"])
+    return (
+        _invalid(publishers, {
+            "pubid": (to_int("pubid").isNotNull(), "pubid"),
+            "feed_type": (F.col("feed_type").isin(*STORY_MAPPINGS), "feed_type"),
+            "phase_type": (routing.route_phase("phase_type").isNotNull(), "phase_type"),
+            "item_element": (F.col("item_element") != "", "item_element"),
+            "update_check": ((F.col("update_check_type") == "content") | by_sequence, "update_check_type"),
+        })
+        .unionByName(_invalid(publishers.join(named, "feed_id", "left_anti"), {"no_subscriber": (F.lit(False), None)}))
+        .unionByName(_invalid(subscribers.join(registry.select(F.col("key"), field("catid").alias("catid")),
+                                               F.col("subscriber_key") == F.col("key")), {
+            "type": (F.lower("type") == routing.WORDPRESS, "type"),
+            "access_type": (F.lower("access_type").isin(*ACCESS_TYPES), "access_type"),
+            "category": (F.col("cat_id").isNotNull(), "catid"),
+        }))
+        .unionByName(_invalid(
+            subscribers.join(named.join(publishers, "feed_id", "left_semi"), "subscriber_key", "left_anti")
+            .withColumn("key", F.col("subscriber_key")), {"no_publisher": (F.lit(False), None)}))
+        .unionByName(_invalid(
+            scan_taxonomy(registry).withColumn(
+                "key", F.concat_ws(":", F.lit("taxonomy"), "type", "name", "feed_type", F.lit("tag"), "subject")),
+            {"tag_id": (F.col("tag_id").isNotNull(), "raw_id")}))
+    )
+
+
+def _invalid(rows: DataFrame, checks: dict[str, tuple[Column, str | None]]) -> DataFrame:
+    """(key, problem, value) for each check, as (what must hold, column with the setting), that fails."""
+    found = [
+        F.when(~F.coalesce(holds, F.lit(False)), F.struct(
+            F.lit(problem).alias("problem"), (F.col(value) if value else F.lit(None)).cast("string").alias("value")))
+        for problem, (holds, value) in checks.items()
+    ]
+    return rows.select("key", F.explode(F.array_compact(F.array(*found))).alias("found")).select("key", "found.*")
