@@ -20,7 +20,7 @@ from feedweave.llm import small
 CYCLE = 1000
 BLOCK = 64
 #: Documents that one task ranks together.
-GROUP = 20_000
+GROUP = 2_000
 
 
 def smoothed_weights(docs: DataFrame, smoothing: float = 0.7) -> DataFrame:
