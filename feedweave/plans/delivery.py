@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweave import workspace
@@ -28,12 +28,23 @@ ACCESS_TYPES = ["oauth1", "basic"]
 ORDER = ARRIVAL + ["subscriber_key"]
 
 
+def _known_access() -> Column:
+    return F.coalesce(F.lower("access_type").isin(*ACCESS_TYPES), F.lit(False))
+
+
 class DeliveryFlow:
-    def __init__(self, stories: StoryFlow, republish: bool = False):
+    """The delivery stage of one run.
+
+    With `sendable`, subscriptions whose access type is unknown take no part:
+    nothing could be sent for them, so a later subscription may create the post.
+    """
+
+    def __init__(self, stories: StoryFlow, republish: bool = False, sendable: bool = False):
         self.s = stories
         self.d = stories.d
         self.spark = stories.spark
         self.republish = republish
+        self.sendable = sendable
 
     @cached_property
     def post_ledger(self) -> DataFrame:
@@ -44,13 +55,13 @@ class DeliveryFlow:
         """WordPress subscriptions of publisher feeds (configuration-sized)."""
         pairs = routing.subscriptions(self.d.subscribers, self.d.publishers).drop("source")
         good, _ = routing.route_subscriptions(pairs)
-        return good
+        return good.filter(_known_access()) if self.sendable else good
 
     def subscription_errors(self) -> DataFrame:
         pairs = routing.subscriptions(self.d.subscribers, self.d.publishers).drop("source")
         _, errors = routing.route_subscriptions(pairs)
         access = error_rows(
-            pairs.filter(~F.coalesce(F.lower(F.col("access_type")).isin(*ACCESS_TYPES), F.lit(False))),
+            pairs.filter(~_known_access()),
             "subscriber",
             F.concat(F.lit("unknown accessType "), F.coalesce("access_type", F.lit("<absent>")),
                      F.lit(" of "), F.col("subscriber_key")),
@@ -83,10 +94,15 @@ class DeliveryFlow:
         )
         return self.fanned.filter(ok), errors
 
+    @property
+    def deliverable(self) -> DataFrame:
+        """The fanned-out stories whose publisher's update check can be applied."""
+        return self._checked[0]
+
     @cached_property
     def status(self) -> DataFrame:
         """Per arrival and subscription: `create` for the first arrival of a new key, else `add_category`."""
-        rows, _ = self._checked
+        rows = self.deliverable
         planned = self.d.state_rows("planned_posts", rows.select("delivered_key")).select(
             "delivered_key", F.lit(None).cast("bigint").alias("ledger_post_id"),
             F.lit(None).cast("string").alias("ledger_location"),
@@ -130,7 +146,7 @@ class DeliveryFlow:
             F.concat(F.col("api_url"), F.lit("posts/")).alias("endpoint"),
             F.col("post.title").alias("title"), F.col("post.date").alias("date"),
             F.col("post.content").alias("content"), F.col("post.excerpt").alias("excerpt"),
-            cats.alias("categories"), "tags", F.col("user_id").alias("author"),
+            cats.alias("categories"), "tags", F.col("user_id").alias("author"), "credential_ref",
             ascii_entities(F.to_json(payload), in_json=True).alias("body"), F.col("post.images").alias("images"),
         )
 
@@ -171,8 +187,27 @@ class DeliveryFlow:
         )
 
 
-def dflow(spark: SparkSession, data_dir: str, republish: bool = False) -> DeliveryFlow:
-    return DeliveryFlow(flow(spark, data_dir), republish=republish)
+    def uploads(self) -> DataFrame:
+        """Images not yet uploaded to their post, once per post and image key, each as it first appears."""
+        key = F.when(F.coalesce(F.col("guid"), F.lit("")) != "", F.col("guid")).otherwise(F.col("source"))
+        imgs = self.images().withColumn("image_key", key).filter(F.coalesce(F.col("image_key"), F.lit("")) != "")
+        done = self.d.table("image_ledger").select("delivered_key", F.col("guid").alias("image_key"))
+        firsts = imgs.join(done, ["delivered_key", "image_key"], "left_anti").groupBy("delivered_key", "image_key").agg(
+            F.min_by(F.struct("source", "name", "caption", "author", "date", "featured"),
+                     F.struct("feed_id", "poll_ts", "pos", "img_pos")).alias("f"))
+        return firsts.select("delivered_key", "image_key", "f.*")
+
+
+def dflow(spark: SparkSession, data_dir: str, republish: bool = False, sendable: bool = False) -> DeliveryFlow:
+    return DeliveryFlow(flow(spark, data_dir), republish=republish, sendable=sendable)
+
+
+def meta_rows(posts: DataFrame) -> DataFrame:
+    """(delivered_key, meta_key, meta_value): the feed key and the delivered story key of each post."""
+    return posts.select("delivered_key", F.explode(F.array(
+        F.struct(F.lit("feedKey").alias("meta_key"), F.col("feed_id").alias("meta_value")),
+        F.struct(F.lit("deliveredStoryKey").alias("meta_key"), F.col("delivered_key").alias("meta_value")),
+    )).alias("m")).select("delivered_key", "m.meta_key", "m.meta_value")
 
 
 # -- jobs --------------------------------------------------------------------
@@ -225,7 +260,7 @@ def post_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_site_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and add-category requests per delivered key, with tags resolved."""
-    f = dflow(spark, data_dir)
+    f = dflow(spark, data_dir, sendable=True)
     append_errors(f.errors(), spark)
     cols = ["delivered_key", "subscriber_key", "step", "endpoint", "categories", "tags", "author", *ITEM_KEY]
     creates = f.create_requests().select(
@@ -243,14 +278,7 @@ def plan_site_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_meta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metadata rows of each created post: its feed key and its delivered story key."""
-    st = dflow(spark, data_dir).status.filter(F.col("action") == "create")
-    return st.select(
-        "delivered_key",
-        F.explode(F.array(
-            F.struct(F.lit("feedKey").alias("meta_key"), F.col("feed_id").alias("meta_value")),
-            F.struct(F.lit("deliveredStoryKey").alias("meta_key"), F.col("delivered_key").alias("meta_value")),
-        )).alias("m"),
-    ).select("delivered_key", "m.meta_key", "m.meta_value")
+    return meta_rows(dflow(spark, data_dir).status.filter(F.col("action") == "create"))
 
 
 def post_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,16 +290,7 @@ def post_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Images not yet uploaded to their post, once per post and image guid (or source)."""
-    f = dflow(spark, data_dir)
-    imgs = f.images()
-    key = F.when(F.coalesce(F.col("guid"), F.lit("")) != "", F.col("guid")).otherwise(F.col("source"))
-    imgs = imgs.withColumn("image_key", key).filter(F.coalesce(F.col("image_key"), F.lit("")) != "")
-    done = f.d.table("image_ledger").select("delivered_key", F.col("guid").alias("image_key")).distinct()
-    imgs = imgs.join(done, ["delivered_key", "image_key"], "left_anti")
-    firsts = imgs.groupBy("delivered_key", "image_key").agg(
-        F.min_by(F.struct("source", "name"), F.struct("feed_id", "poll_ts", "pos", "img_pos")).alias("f")
-    )
-    return firsts.select("delivered_key", "image_key", "f.source", "f.name")
+    return dflow(spark, data_dir).uploads().select("delivered_key", "image_key", "source", "name")
 
 
 def tag_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,8 @@ FEED_POLLS = _schema(
 
 LINKED_PAGES = _schema(("url", S), ("status", I), ("fetch_ts", TS), ("body", S))
 
+IMAGE_PAGES = _schema(("url", S), ("status", I), ("fetch_ts", TS), ("content", T.BinaryType()))
+
 FEED_STATE = _schema(("feed_key", S), ("md5", S))
 
 CONTENT_STATE = _schema(
@@ -59,6 +61,7 @@ TABLES = {
     "registry": REGISTRY,
     "feed_polls": FEED_POLLS,
     "linked_pages": LINKED_PAGES,
+    "image_pages": IMAGE_PAGES,
     "feed_state": FEED_STATE,
     "content_state": CONTENT_STATE,
     "post_ledger": POST_LEDGER,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweave import workspace
-from feedweave.functions.text import json_field
+from feedweave.functions.text import is_success, json_field
 from feedweave.sources.transport import Transport, host_of, send
 
 
@@ -47,16 +47,26 @@ def page_fetch(links: DataFrame, transport: Transport) -> DataFrame:
                        F.col("sent_ts").alias("fetch_ts"), F.col("result").alias("body"))
 
 
-def media_fetch(images: DataFrame, transport: Transport) -> DataFrame:
-    """Download each distinct image source once: source, status and bytes."""
-    reqs = images.select("source").filter(F.coalesce(F.col("source"), F.lit("")) != "").distinct().select(
+#: The first bytes of each picture format, in hexadecimal.
+SIGNATURES = {"jpeg": "FFD8FF", "png": "89504E470D0A1A0A", "gif": "47494638"}
+
+
+def media_fetch(images: DataFrame, transport: Transport, transport_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Download each distinct image source once: source, status, format and bytes.
+
+    `format` is null where the answer is no picture: a failure, an empty body or
+    a web page. `transport_columns` depend on the source alone.
+    """
+    reqs = images.filter(F.coalesce(F.col("source"), F.lit("")) != "").dropDuplicates(["source"]).select(
         F.col("source").alias("request_id"), F.lit("GET").alias("method"), F.col("source").alias("url"),
         F.lit(None).cast("string").alias("body"), F.lit(None).cast("string").alias("credential_ref"),
-        host_of("source").alias("host"),
+        host_of("source").alias("host"), *transport_columns,
     )
     resp = send(reqs, transport, attempts=1)
+    start = F.hex(F.substring("content", 1, 8))
+    kind = F.coalesce(*[F.when(start.startswith(s), F.lit(name)) for name, s in SIGNATURES.items()])
     return resp.select(F.col("request_id").alias("source"), F.col("code").alias("status"),
-                       F.col("content").alias("content"))
+                       F.when(is_success(F.col("code")), kind).alias("format"), "content")
 
 
 def post_readback(ledger: DataFrame, transport: Transport, transport_columns: tuple[str, ...] = ()) -> DataFrame:
@@ -81,14 +91,15 @@ def post_readback(ledger: DataFrame, transport: Transport, transport_columns: tu
 
 
 def deliver(requests: DataFrame, transport: Transport, attempts: int = 2,
-            transport_columns: tuple[str, ...] = ()) -> DataFrame:
+            transport_columns: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
     """Send planned requests (delivered_key, step, method, endpoint, body, credential_ref).
 
     Grouped by site host; a non-2xx response is retried once at once. Returns
     one response row per attempt, in the delivery_log layout. Everything is sent
     before this returns: the result is the written table of responses, and
     reading it sends nothing again. Requests to one endpoint are told apart.
-    `transport_columns` are extra request columns handed to the transport.
+    `transport_columns` are extra request columns handed to the transport, and
+    `keep` are request columns that each response row repeats.
     """
     spark = requests.sparkSession
     keyed = workspace.materialize(requests.withColumn("request_id", F.uuid()), spark, "sent-requests")
@@ -98,5 +109,5 @@ def deliver(requests: DataFrame, transport: Transport, attempts: int = 2,
     )
     resp = workspace.materialize(send(reqs, transport, attempts=attempts), spark, "responses")
     return resp.join(
-        keyed.select("request_id", "delivered_key", "step", "method", "endpoint"), "request_id"
-    ).select("delivered_key", "step", "method", "endpoint", "attempt", "code", "result", "location", "sent_ts")
+        keyed.select("request_id", "delivered_key", "step", "method", "endpoint", *keep), "request_id"
+    ).select("delivered_key", "step", "method", "endpoint", "attempt", "code", "result", "location", "sent_ts", *keep)

@@ -3,12 +3,14 @@
 import datetime as dt
 import os
 import time
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedweave import schemas
-from feedweave.plans import config, delivery, feeds, ingest, stories
+from feedweave.plans import audits, batch, config, delivery, feeds, ingest, stories
+from feedweave.sources.state import StateStore
 from feedweave.sources.transport import Response, Transport
 
 ATOM = "http://www.w3.org/2005/Atom"
@@ -183,3 +185,90 @@ def test_live_stream_fetches_and_plans(spark, deployment, tmp_path):
     requests = BatchOutput(spark, out).read("requests", schemas.REQUESTS)
     keys = {r.delivered_key for r in requests.filter(F.col("step") == "create_post").collect()}
     assert "delivered:WordPress:a:SRC:content:rss:live1" in keys
+
+
+class Site(Transport):
+    """A made-up site that numbers its answers by address and body, and refuses the posts titled `refused`."""
+
+    def __init__(self, refused=None):
+        self.refused = refused
+
+    def send(self, method, url, body, credential_ref, row):
+        if row["step"] == "create_post" and self.refused and f'"title":"{self.refused}"' in body:
+            return Response(503, "busy")
+        return Response(201, '{"id": %d}' % (zlib.crc32(f"{row['delivered_key']} {url} {body}".encode()) + 1))
+
+
+def test_a_refused_post_is_planned_again_and_a_delivered_one_never(spark, deployment, tmp_path):
+    store = StateStore(spark, str(tmp_path / "state"), seed_dir=deployment)
+    wire = "delivered:WordPress:a:SRC:content:wire:"
+
+    def created(number, refused=None):
+        sent = batch.syndicate(spark, deployment, store=store, batch_id=number, transport=Site(refused)).requests
+        return sorted(r.delivered_key for r in sent.filter("step = 'create_post'").collect())
+
+    first = created(0, refused="H w1")
+    assert {wire + "w1", wire + "w2"} < set(first)
+    ledger = {r.delivered_key: r for r in store.current("post_ledger").collect()}
+    assert set(ledger) == set(first) - {wire + "w1"}
+    post = ledger[wire + "w2"]
+    assert post.location == f"https://a.example/posts/{post.post_id}" and post.title == "H w2" and post.md5
+    assert created(1) == [wire + "w1"]
+    assert created(2) == []
+    assert sorted(r.delivered_key for r in store.current("post_ledger").collect()) == first
+    categories = [(r.delivered_key, r.cat_id) for r in store.current("category_ledger").collect()]
+    assert len(categories) == len(set(categories)) and (wire + "w1", 14) in categories
+    g1 = "delivered:WordPress:a:SRC:content:rss:g1"
+    assert {c for k, c in categories if k == g1} == {11, 12}
+
+
+def test_subjects_without_a_usable_tag(spark, deployment):
+    gaps = {(r.site, r.subject): (r.reason, r.stories, r.similar) for r in audits.taxonomy_gaps(spark, deployment).collect()}
+    assert gaps == {("a", "unknown"): ("missing", 1, None), ("a", "bad"): ("invalid", 1, None)}
+
+
+def test_catch_up_lists_what_feeds_hold_now(spark, deployment):
+    rows = {r.delivered_key.rsplit(":", 1)[1]: (r.subscriber_key, r.poll_ts.hour, r.pos, r.categories)
+            for r in audits.site_catch_up(spark, deployment).collect()}
+    assert rows == {
+        "g1": ("subscribers:a:AP:news", 14, 1, [11, 12]), "g2": ("subscribers:a:AP:news", 14, 0, [11, 12]),
+        "w1": ("subscribers:a:wire", 12, 0, [14]), "w2": ("subscribers:a:wire", 12, 1, [14]),
+    }
+
+
+def test_token_history_tells_every_change_once(spark, sf001):
+    wanted, last = {}, {}
+    arrivals = stories.changed_pointers(spark, sf001).collect()
+    for r in sorted(arrivals, key=lambda r: (r.pointer_key, r.poll_ts, r.feed_id, r.pos)):
+        if r.status != "unchanged":
+            last[r.pointer_key] = last.get(r.pointer_key, 0) + 1
+            wanted[r.pointer_key, last[r.pointer_key]] = [r.token, r.poll_ts, 0]
+        elif r.pointer_key in last:
+            wanted[r.pointer_key, last[r.pointer_key]][2] += 1
+    rows = audits.pointer_state_history(spark, sf001).collect()
+    assert rows and {(r.pointer_key, r.change_no): [r.token, r.poll_ts, r.repeats] for r in rows} == wanted
+    assert all(r.old_token != r.token for r in rows)
+
+
+def test_reconciling_the_log_with_the_ledgers(spark, tmp_path):
+    posts = "https://a.example/posts/"
+    log = [
+        ("lost", "create_post", posts, 500, "busy"), ("new", "create_post", posts, 201, '{"id": 5}'),
+        ("other", "create_post", posts, 201, '{"id": 6}'), ("good", "create_post", posts, 201, '{"id": 8}'),
+        ("good", "create_post", posts, 201, '{"id": 8}'), ("good", "add_category", posts + "8/categories/4", 200, "{}"),
+        ("good", "upload_media", "https://a.example/media/", 201, '{"id": 90}'),
+    ]
+    tables = {
+        "delivery_log": [(i, key, "a", step, "POST", url, 1, code, result, None, T0)
+                         for i, (key, step, url, code, result) in enumerate(log)],
+        "post_ledger": [("other", 7, None, None, None, None), ("good", 8, None, None, None, None)],
+        "category_ledger": [("good", 3, "C"), ("good", 3, "C")],
+        "image_ledger": [("good", "i", 91, None, 1, None, True)],
+    }
+    for name, data in tables.items():
+        spark.createDataFrame(data, schemas.TABLES[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    rows = sorted(tuple(r) for r in audits.reconcile_deliveries(spark, str(tmp_path)).collect())
+    assert rows == [
+        ("good", "category_unrecorded", "4"), ("good", "image_unattached", "91"), ("good", "image_unrecorded", "90"),
+        ("lost", "not_posted", ""), ("new", "post_unrecorded", ""), ("other", "no_category", ""), ("other", "post_differs", ""),
+    ]
