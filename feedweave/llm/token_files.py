@@ -24,7 +24,7 @@ from feedweave.llm import small
 
 END_ID = 0
 #: Words whose ids a task remembers; beyond that it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 FILE_ROWS = "doc_id long, before long, n_tokens long, tokens array<int>"
 
 #: Texts where white space stands on both sides of a space are encoded whole: a token may hold all of it.
@@ -73,8 +73,9 @@ class WordIds(dict):
         elif letters == word:
             ids = self.join([(" " + word).translate(self.spelling)])
         else:
+            # Put together anew each time, so that the memory holds each word once.
             marks = word[len(letters):]
-            ids = self[letters] + (self.marks.get(marks) or self.marks.setdefault(marks, self.ids(marks)))
+            return self[letters] + (self.marks.get(marks) or self.marks.setdefault(marks, self.ids(marks)))
         self[word] = ids
         return ids
 
