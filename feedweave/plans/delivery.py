@@ -332,15 +332,9 @@ def media_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     details were not set gets its author, title, date, caption and post.
     """
     f = dflow(spark, data_dir)
-    imgs = f.images().join(
-        f.creates.select("delivered_key", "subscriber_key", F.col("api_url").alias("site_api")), "delivered_key"
-    )
-    key = F.when(F.coalesce(F.col("guid"), F.lit("")) != "", F.col("guid")).otherwise(F.col("source"))
-    imgs = imgs.withColumn("image_key", key).filter(F.coalesce(F.col("image_key"), F.lit("")) != "")
-    done = f.d.table("image_ledger").select("delivered_key", F.col("guid").alias("image_key"))
-    uploads = imgs.join(done, ["delivered_key", "image_key"], "left_anti").select(
+    uploads = f.uploads().join(f.creates.select("delivered_key", "api_url"), "delivered_key").select(
         "delivered_key", F.lit("upload_media").alias("step"), F.lit("POST").alias("method"),
-        F.concat(F.col("site_api"), F.lit("media/")).alias("endpoint"),
+        F.concat(F.col("api_url"), F.lit("media/")).alias("endpoint"),
         F.to_json(F.struct("source", "name", "image_key", "featured")).alias("body"),
     )
     log = f.d.table("delivery_log")
