@@ -4,8 +4,9 @@ Passages are TF-IDF vectors over hashed words. A randomised SVD, summed over
 all tasks, gives the main directions of the corpus, and mixtures of the benchmark
 items are added so that these stay apart. In that small space every window of
 every document is compared with every item by cosine. Candidates are then
-judged on the words themselves: by the longest common subsequence, and for
-reworded passages also by the item's closing words, which hold its answer.
+judged on the words themselves: by the number of shared words, which rules most
+of them out, by the longest common subsequence, and for reworded passages also
+by the item's closing words, which hold its answer.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from feedweave import workspace
 from feedweave.llm.words import NOT_ALNUM, word_hashes
 
 TERMS = 1 << 13
-#: Directions from the corpus, and mixtures of benchmark items.
-CORPUS_AXES, ITEM_AXES = 16, 48
+#: Directions from the corpus.
+CORPUS_AXES = 16
+#: Mixtures of benchmark items: one for every four, within these bounds. More of them leave fewer chance candidates.
+ITEM_AXES = 64, 512
 #: Words of a step; a window has two steps.
 STEP = 16
 #: Longer benchmark texts are searched in parts of so many words.
@@ -28,6 +31,8 @@ PART = 64
 ANSWER = 5
 LEAKS = "doc_id long, item_id long, first_word long, shared double, answer boolean"
 _SLICE = 500_000
+#: Cosines, or words of candidates, that are held at a time.
+_CELLS = 4_000_000
 
 
 def _words(texts) -> tuple[np.ndarray, np.ndarray]:
@@ -125,9 +130,39 @@ def _latent_space(words: DataFrame, items: list[np.ndarray], weight: np.ndarray,
         yield pd.DataFrame({"sums": [total.tobytes()]})
 
     corpus = weight[:, None] * _add_up(words.mapInPandas(multiply, "sums binary"), (TERMS, CORPUS_AXES))
-    vectors = np.stack([np.bincount(i % TERMS, minlength=TERMS) * weight for i in items], axis=1)
-    mixtures = vectors @ random.standard_normal((len(items), ITEM_AXES))
-    return np.linalg.qr(np.hstack([mixtures, corpus / (np.linalg.norm(corpus, axis=0) + 1e-9)]))[0]
+    mixtures = np.zeros((TERMS, int(np.clip(len(items) // 4, *ITEM_AXES))))
+    for item in items:
+        np.add.at(mixtures, item % TERMS, random.standard_normal(mixtures.shape[1]))
+    return np.linalg.qr(np.hstack([weight[:, None] * mixtures, corpus / (np.linalg.norm(corpus, axis=0) + 1e-9)]))[0]
+
+
+def _near(windows: np.ndarray, targets: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """(window, part) of every pair with at least this cosine, ordered by part."""
+    rows = max(1, _CELLS // targets.shape[1])
+    found = [np.nonzero(windows[i : i + rows] @ targets >= cosine) for i in range(0, len(windows), rows)]
+    window = np.concatenate([w + i * rows for i, (w, _) in enumerate(found)])
+    part = np.concatenate([p for _, p in found])
+    order = np.argsort(part, kind="stable")
+    return window[order], part[order]
+
+
+def shared_words(wanted: np.ndarray, words: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How many of the words `wanted` each stretch words[begin:end] holds, in any order; repeated words count as often as both have them.
+
+    A common subsequence is never longer.
+    """
+    distinct, times = np.unique(wanted, return_counts=True)
+    code = np.full(1 << 16, len(distinct), np.int64)
+    code[distinct] = np.arange(len(distinct))
+    width, counts = int((ends - begins).max()), []
+    rows = max(1, _CELLS // width)
+    for i in range(0, len(begins), rows):
+        place = begins[i : i + rows, None] + np.arange(width)
+        codes = np.where(place < ends[i : i + rows, None], code[words[np.minimum(place, len(words) - 1)]], len(distinct))
+        codes += np.arange(len(codes))[:, None] * (len(distinct) + 1)
+        held = np.bincount(codes.ravel(), minlength=len(codes) * (len(distinct) + 1)).reshape(len(codes), -1)
+        counts.append(np.minimum(held[:, :-1], times).sum(axis=1))
+    return np.concatenate(counts)
 
 
 def common_subsequence(a: list[int], b: list[int]) -> int:
@@ -143,7 +178,7 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.7, shared: float = 0.8, reworded: float = 0.6) -> DataFrame:
+def leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.3, shared: float = 0.8, reworded: float = 0.6) -> DataFrame:
     """(doc_id, item_id, first_word, shared, answer) for each benchmark item found in a document.
 
     A document of `docs` (doc_id, text) has an item of `benchmark` (item_id,
@@ -176,21 +211,26 @@ def leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.7, shared: fl
             windows = _sums(basis, runs)
             windows[:-1] += windows[1:] * (document[1:] == document[:-1])[:, None]
             windows /= np.linalg.norm(windows, axis=1, keepdims=True) + 1e-9
+            window, near = _near(windows, targets, cosine)
             best: dict[tuple[int, int], tuple] = {}
-            for window, part in zip(*(x.tolist() for x in np.nonzero(windows @ targets >= cosine))):
-                item, wanted = parts[part]
-                doc, size = int(document[window]), len(wanted)
-                a = max(int(starts[doc]), int(firsts[window]) - size)
-                stretch = words[a : min(int(starts[doc + 1]), int(firsts[window]) + 2 * STEP + size)].tolist()
+            edges = np.flatnonzero(np.diff(near, prepend=-1, append=len(parts)))
+            for first, last in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                item, wanted = parts[near[first]]
+                size, at = len(wanted), window[first:last]
+                begins = np.maximum(starts[document[at]], firsts[at] - size)
+                ends = np.minimum(starts[document[at] + 1], firsts[at] + 2 * STEP + size)
+                likely = shared_words(wanted, words, begins, ends) >= reworded * size
                 wanted = wanted.tolist()
-                part_shared = common_subsequence(wanted, stretch) / size
-                if part_shared < reworded:
-                    continue
-                end = wanted[-ANSWER:]
-                answer = any(stretch[i : i + len(end)] == end for i in range(len(stretch)))
-                if part_shared >= shared or answer:
-                    found = (part_shared, answer, -(int(firsts[window]) - int(starts[doc])))
-                    best[doc, item] = max(best.get((doc, item), found), found)
+                for place, a, b in zip(at[likely].tolist(), begins[likely].tolist(), ends[likely].tolist()):
+                    doc, stretch = int(document[place]), words[a:b].tolist()
+                    part_shared = common_subsequence(wanted, stretch) / size
+                    if part_shared < reworded:
+                        continue
+                    end = wanted[-ANSWER:]
+                    answer = any(stretch[i : i + len(end)] == end for i in range(len(stretch)))
+                    if part_shared >= shared or answer:
+                        found = (part_shared, answer, -(int(firsts[place]) - int(starts[doc])))
+                        best[doc, item] = max(best.get((doc, item), found), found)
             yield pd.DataFrame(
                 [(ids.iloc[doc], item, -at, part_shared, answer) for (doc, item), (part_shared, answer, at) in best.items()],
                 columns=["doc_id", "item_id", "first_word", "shared", "answer"])
