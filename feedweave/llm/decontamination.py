@@ -26,7 +26,7 @@ CORPUS_AXES = 16
 ITEM_AXES = 64, 512
 #: Words of a step; a window has two steps.
 STEP = 16
-#: Longer benchmark texts are searched in parts of so many words.
+#: Longer benchmark texts are searched in parts of so many words; the last one reaches back from the end.
 PART = 64
 ANSWER = 5
 LEAKS = "doc_id long, item_id long, first_word long, shared double, answer boolean"
@@ -183,24 +183,30 @@ def leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.3, shared: fl
 
     A document of `docs` (doc_id, text) has an item of `benchmark` (item_id,
     text) if some stretch of it shares the part `shared` of the item's words in
-    order, or the part `reworded` together with the item's last words. The best
-    stretch is returned. Benchmarks are small tables and are held by every task.
-    Items and documents without words, and items without an id, have no leaks.
+    order, or the part `reworded` together with the item's last words. An item over
+    64 words is searched in parts of 64, of which one is enough; its last words are
+    looked for where its end would be. The best stretch is returned. Benchmarks are
+    small tables and are held by every task. Items and documents without words, and
+    items without an id, have no leaks.
     """
     spark = docs.sparkSession
     workspace.ship_library(spark)
     items = [r for r in benchmark.where("item_id is not null and text is not null").select("item_id", "text").collect()]
     hashes, starts = _words(r["text"] for r in items)
     short = (hashes >> np.uint64(48)).astype(np.uint16)
-    parts = [(r["item_id"], short[i : min(i + PART, b)]) for r, a, b in zip(items, starts[:-1], starts[1:])
-             for i in range(a, b, PART) if min(i + PART, b) - i >= min(b - a, PART // 2)]
+    parts = []
+    for r, a, b in zip(items, starts[:-1].tolist(), starts[1:].tolist()):
+        for i in range(a, b, PART):
+            first = max(a, min(i, b - PART))
+            last = min(first + PART, b)
+            parts.append((r["item_id"], short[first:last], short[max(a, b - ANSWER) : b].tolist(), b - last))
     if not parts:
         return spark.createDataFrame([], LEAKS)
     words = workspace.materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
         _word_rows, "doc_id long, words binary"), spark, "words")
     weight = _inverse_frequency(words)
-    basis = (weight[:, None] ** 2 * _latent_space(words, [p for _, p in parts], weight)).astype(np.float32)
-    targets = np.stack([basis[p % TERMS].sum(axis=0) for _, p in parts])
+    basis = (weight[:, None] ** 2 * _latent_space(words, [p[1] for p in parts], weight)).astype(np.float32)
+    targets = np.stack([basis[p % TERMS].sum(axis=0) for _, p, _, _ in parts])
     targets /= np.linalg.norm(targets, axis=1, keepdims=True) + 1e-9
     space = spark.sparkContext.broadcast((basis, targets.T.copy(), parts))
 
@@ -215,7 +221,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.3, shared: fl
             best: dict[tuple[int, int], tuple] = {}
             edges = np.flatnonzero(np.diff(near, prepend=-1, append=len(parts)))
             for first, last in zip(edges[:-1].tolist(), edges[1:].tolist()):
-                item, wanted = parts[near[first]]
+                item, wanted, end, rest = parts[near[first]]
                 size, at = len(wanted), window[first:last]
                 begins = np.maximum(starts[document[at]], firsts[at] - size)
                 ends = np.minimum(starts[document[at] + 1], firsts[at] + 2 * STEP + size)
@@ -226,7 +232,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.3, shared: fl
                     part_shared = common_subsequence(wanted, stretch) / size
                     if part_shared < reworded:
                         continue
-                    end = wanted[-ANSWER:]
+                    # The rest of the item may have grown, too.
+                    stretch += words[b : min(int(starts[doc + 1]), b + 2 * rest)].tolist()
                     answer = any(stretch[i : i + len(end)] == end for i in range(len(stretch)))
                     if part_shared >= shared or answer:
                         found = (part_shared, answer, -(int(firsts[place]) - int(starts[doc])))
