@@ -1,7 +1,7 @@
 """Secrets in documents, with a random forest that removes false positives.
 
-Long runs of key characters with a digit are the candidates. The forest judges
-each by its length and make-up, its changes between letters, digits and signs, how
+Candidates are the values assigned to a secret's name, whatever they look like,
+and long runs of key characters that are not plain words. The forest judges each by its length and make-up, its changes between letters, digits and signs, how
 much of it dictionary words cover, whether a path or an assignment surrounds it,
 and the words beside it. It is trained on labelled findings. Everything is a
 DataFrame operation or runs in Spark's own machine learning library.
@@ -18,10 +18,23 @@ from pyspark.sql import functions as F
 
 from feedweave import workspace
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
 #: Characters kept on each side of a candidate.
 BESIDE = 40
 SECRET_NAMES = "token|secret|passwd|password|api[_-]?key|access[_-]?key|credential|auth"
+#: A value after a secret's name. The first two conditions are quick and rule out most places. Without quotes it
+#: ends at white space, at closing punctuation, or where the next setting begins.
+ASSIGNED = (
+    r"""(?<=[=:\s"'`])(?<=[=:]\s{0,20}["'`]?)(?<=(?i:""" + SECRET_NAMES + r""")["'`]?\s{0,20}[=:]\s{0,20}["'`]?)"""
+    r"""(?:(?<=")(?!")[^"\\\r\n]*+(?:\\.[^"\\\r\n]*+)*+(?=")|(?<=')[^'\r\n]++(?=')|(?<=`)[^`\r\n]++(?=`)"""
+    r"""|(?!["'`=:])(?:(?![&,;]\s*+["']?[\w.-]++["']?[=:]|[,;.)\]}>"'`]*+(?:\s|$))\S)++)"""
+)
+#: A long run with a digit, with a capital after a small letter, or in capitals alone.
+RUN = (
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{16})"
+    r"(?=[A-Za-z+/_-]*+[0-9]|[A-Z+/_-]*+[a-z][a-z+/_-]*+[A-Z]|[+/_-]*+[A-Z][A-Z+/_-]*+(?![a-z]))"
+    r"[A-Za-z0-9+/_-]{16,}+={0,2}"
+)
+CANDIDATE = f"{ASSIGNED}|{RUN}"
 FEATURES = ["length", "digits", "lower", "upper", "signs", "changes", "distinct", "covered", "assigned", "quoted", "path"]
 
 
@@ -30,9 +43,11 @@ def candidates(docs: DataFrame) -> DataFrame:
     found = docs.where(F.col("text").rlike(CANDIDATE)).select(
         "doc_id", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("found"),
         F.split("text", CANDIDATE).alias("between"))
-    return found.select("doc_id", "between", F.posexplode("found").alias("place", "candidate")).select(
+    # A name can end the candidate before its value.
+    earlier = F.expr("if(place > 0, found[place - 1], '')").alias("earlier")
+    return found.select("doc_id", "between", "found", F.posexplode("found").alias("place", "candidate")).select("*", earlier).select(
         "doc_id", "place", "candidate",
-        F.expr(f"right(between[place], {BESIDE})").alias("before"),
+        F.expr(f"right(concat(earlier, between[place]), {BESIDE})").alias("before"),
         F.expr(f"left(between[place + 1], {BESIDE})").alias("after"))
 
 
@@ -68,13 +83,15 @@ def describe(findings: DataFrame, words: list[str]) -> DataFrame:
 
 
 def rule_labels(findings: DataFrame) -> DataFrame:
-    """`findings` with a `label` where a rule is sure: 1 for a value assigned to a secret's name, 0 for numbers and words.
+    """`findings` with a `label` where a rule is sure: 1 for a value assigned to a secret's name, 0 for other numbers and words.
 
+    A lone word after such a name may be prose and gets no label.
     Use reviewed findings instead where there are any.
     """
     named = F.col("before").rlike(rf"(?i)({SECRET_NAMES})[\"']?\s*[=:]\s*[\"']?$")
     harmless = F.col("candidate").rlike(r"^[0-9_-]+$") | F.col("candidate").rlike(r"(?i)^[a-z_/-]+[0-9]{1,4}$")
-    return findings.withColumn("label", F.when(harmless, 0.0).when(named, 1.0))
+    word = F.col("candidate").rlike(r"^\p{L}\p{Ll}*$")
+    return findings.withColumn("label", F.when(named & ~word, 1.0).when(harmless & ~named, 0.0))
 
 
 def judge(findings: DataFrame, labelled: DataFrame, most: int = 20_000, trees: int = 20, seed: int = 0) -> DataFrame:
