@@ -11,7 +11,9 @@ from feedweave import workspace
 def _hang(edges: DataFrame) -> DataFrame:
     """(a, b, least): each edge with the smallest neighbour of `a`, or `a` itself if smaller."""
     least = edges.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-    return edges.join(least, "a")
+    # Another form of the key gives the join exchanges of its own, which Spark can split where a node has many edges.
+    least = least.select(F.bitwise_not("a").alias("key"), "least")
+    return edges.join(least, F.bitwise_not("a") == F.col("key")).drop("key")
 
 
 def components(edges: DataFrame) -> DataFrame:
