@@ -1,14 +1,15 @@
 """Near-duplicate documents by bottom-k sketches from one hash function.
 
-1. A document's set holds the hashes of its distinct two-word shingles; its
-   sketch keeps the smallest of them. Equal sets are handled as one class.
-2. Inverted lists of the retained values name the candidates. Two similar
-   sketches share a known least number of values, so each document is entered
-   only under its rarest ones: passages that many documents share cost nothing.
-3. Lists that share a document form a cluster. Within clusters, in blocks of
-   bounded size, the overlap of the sketches filters the pairs and the full sets
-   decide. A block returns one link per document at most, never all pairs.
-4. Connected links are the groups, and the smallest id of a group stays.
+1. A document's set holds the hashes of its distinct shingles; its sketch keeps
+   the smallest of them, in order. Equal sets are handled as one class.
+2. Similar sets differ in so few values that some neighbouring ones agree. Inverted
+   lists hold the documents that share a run of neighbouring retained values.
+3. Each document is first compared with the first one of its lists: the smallest
+   values of both sketches' union estimate the similarity, and the full sets of
+   those that may be similar decide. Only confirmed links connect documents.
+4. In lists that are not connected yet, the remaining documents are compared with
+   all others, in blocks. A block returns one link per document at most.
+5. Connected links are the groups, and the smallest id of a group stays.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ import hashlib
 import math
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweave import workspace
@@ -27,14 +28,14 @@ from feedweave.llm.components import components
 from feedweave.llm.words import mix, word_hashes
 
 #: Values that a sketch retains.
-RETAINED = 128
-#: Documents of a cluster that are compared at once.
+RETAINED = 96
+#: Documents of a group that are compared at once.
 BLOCK = 1000
-SET_ROWS = "doc_id long, n_shingles long, digest binary, sketch array<long>"
+SET_ROWS = "doc_id long, n_shingles long, digest binary, sketch array<long>, runs array<long>"
 
 
-def least_overlap(similarity: float, retained: int = RETAINED, miss: float = 1e-9) -> int:
-    """Values that two full sketches of sets with this similarity share, but for a chance of `miss`."""
+def least_overlap(similarity: float, retained: int = RETAINED, miss: float = 1e-12) -> int:
+    """Of so many values of a union, those that similar sets share, but for a chance of `miss`."""
     chance = 0.0
     for shared in range(retained + 1):
         chance += math.comb(retained, shared) * similarity**shared * (1 - similarity) ** (retained - shared)
@@ -43,6 +44,24 @@ def least_overlap(similarity: float, retained: int = RETAINED, miss: float = 1e-
     return retained
 
 
+def runs(values: np.ndarray, length: int) -> np.ndarray:
+    """A hash for each run of `length` neighbours in the sketch of the sorted set `values`.
+
+    Both ends count as values that all sets share. Of a union of U values, similar
+    sets (0.8) share all but U / 5, so some three neighbours agree for certain if
+    the sketches hold the whole sets. Else all runs of a pair differ with a chance below 1e-14.
+    """
+    if not len(values):
+        return values
+    ends = np.array([1 << 63, (1 << 63) + 1], np.uint64)
+    row = np.concatenate([ends[:1], values[:RETAINED], ends[1:] if len(values) <= RETAINED else ends[:0]])
+    count = len(row) - length + 1
+    found = row[:count]
+    for i in range(1, length):
+        found = mix(found) + row[i : i + count]
+    return np.unique(mix(found))
+
+
 def shingle_sets(texts: list[str | None], size: int) -> list[np.ndarray]:
     """The sorted distinct hashes of the `size`-word shingles of each text.
 
@@ -54,50 +73,42 @@ def shingle_sets(texts: list[str | None], size: int) -> list[np.ndarray]:
     shingles = words + order[0]
     for i in range(1, size):
         shingles[: len(words) - i] = mix(shingles[: len(words) - i]) + words[i:] * (order[i] | np.uint64(1))
-    shingles, found = mix(shingles), []
+    shingles, found = mix(shingles) >> np.uint64(1), []  # positive as signed numbers, too
     for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
         if b - a >= size:
             found.append(np.unique(shingles[a : b - size + 1]))
         else:
             whole = hashlib.blake2b(words[a:b].tobytes(), digest_size=8).digest()
-            found.append(np.frombuffer(whole, np.uint64) if b > a else words[:0])
+            found.append(np.frombuffer(whole, np.uint64) >> np.uint64(1) if b > a else words[:0])
     return found
 
 
-def _sketch_rows(size: int):
+def _sketch_rows(size: int, run: int):
     def rows(batches):
         for batch in batches:
             for first in range(0, len(batch), 500):
-                part = batch[first : first + 500]
-                sets = shingle_sets(part["text"].tolist(), size)
-                yield pd.DataFrame({
-                    "doc_id": part["doc_id"].array, "n_shingles": [len(s) for s in sets],
-                    "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                    "sketch": [s[:RETAINED].view(np.int64) for s in sets],
-                })
+                part = batch.slice(first, 500)
+                sets = shingle_sets(part.column("text").to_pylist(), size)
+                yield pa.RecordBatch.from_arrays([
+                    part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+                    pa.array([s[:RETAINED].view(np.int64) for s in sets], pa.list_(pa.int64())),
+                    pa.array([runs(s, run).view(np.int64) for s in sets], pa.list_(pa.int64())),
+                ], ["doc_id", "n_shingles", "digest", "sketch", "runs"])
     return rows
 
 
-def candidates(sketches: DataFrame, similarity: float) -> DataFrame:
-    """(a, b): each document with the first one of each inverted list that it is entered in.
+def first_candidates(entries: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): each document with the first ones of its lists, if their sketches allow the similarity.
 
-    `sketches` has (doc_id, n_shingles, sketch). Similar documents are always
-    in one list, or in lists that the links (a, b) connect.
+    Of the smallest values of both sketches' union, the share that is in both is the estimate.
     """
-    retained = F.size("sketch")
-    must_share = F.least(F.lit(least_overlap(similarity)), F.ceil(F.col("n_shingles") * similarity - 1e-9))
-    values = sketches.select("doc_id", (retained - must_share + 1).alias("places"), retained.alias("retained"),
-                             F.explode("sketch").alias("value"))
-    frequent = values.groupBy("value").agg(F.count("*").alias("docs")).where("docs > 1")
-    # Values of one document alone are the rarest: they take up places without making a list.
-    entries = values.join(frequent, "value").groupBy("doc_id", "places", "retained").agg(
-        F.sort_array(F.collect_list(F.struct("docs", "value"))).alias("shared"))
-    free = F.greatest(F.col("places") - (F.col("retained") - F.size("shared")), F.lit(0))
-    entries = workspace.materialize(entries.select(
-        "doc_id", F.explode(F.slice("shared", F.lit(1), free.cast("int"))).alias("entry")
-    ).select("doc_id", "entry.value"), sketches.sparkSession, "inverted-lists")
-    first = entries.groupBy("value").agg(F.min("doc_id").alias("b"))
-    return entries.join(first, "value").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
+    pairs = entries.where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(sketches.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
+    pairs = pairs.withColumn("union", F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, RETAINED))
+    shared = F.size(F.array_intersect(F.array_intersect("union", "sketch_a"), F.col("sketch_b")))
+    return pairs.where(shared * RETAINED >= F.size("union") * least_overlap(similarity)).select("a", "b")
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -117,15 +128,23 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
+def _may_be_similar(sets: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Which two of the sets have sketches that allow the similarity, by the values that both sketches reach."""
+    sketches = [s[:RETAINED] for s in sets]
+    reach = np.array([s[RETAINED - 1] if len(s) > RETAINED else 1 << 63 for s in sets], np.uint64)
+    held = np.array([np.searchsorted(s, reach, side="right") for s in sketches])
+    shared = _overlaps(sketches)
+    return shared * RETAINED >= (held + held.T - shared) * least_overlap(similarity)
+
+
 def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the first one that it is linked with, directly or through others.
 
     Sets are linked if 100 * intersection >= percent * union. Pairs whose
-    sketches share too little are left out before the full sets are compared.
+    sketches rule that out are left out before the full sets are compared.
     """
     sizes = np.array([len(s) for s in sets])
-    must_share = np.minimum(least_overlap(percent / 100), -(-sizes * percent // 100))
-    close = _overlaps([s[:RETAINED] for s in sets]) >= np.maximum.outer(must_share, must_share)
+    close = _may_be_similar(sets, percent / 100)
     np.fill_diagonal(close, False)
     label = np.arange(len(sets))
     some = np.flatnonzero(close.any(axis=1))
@@ -145,54 +164,104 @@ def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _links(size: int, percent: int):
-    def links(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["cluster", "doc_id"])
-        a, b = [], []
-        for _, docs in group.groupby("cluster", sort=False):
-            ids = docs["doc_id"].to_numpy()
-            first = similar(shingle_sets(docs["text"].tolist(), size), percent)
-            a.append(ids)
-            b.append(ids[first])
+    def links(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("group", "ascending"), ("part", "ascending"), ("doc_id", "ascending")])
+        ids, texts = group.column("doc_id").to_numpy(), group.column("text")
+        key = np.stack([group.column("group").to_numpy(), group.column("part").to_numpy()])
+        edges = np.flatnonzero((np.diff(key) != 0).any(axis=0)) + 1
+        a, b = [ids[:0]], [ids[:0]]
+        for first, last in zip([0, *edges], [*edges, len(ids)]):
+            found = similar(shingle_sets(texts[first:last].to_pylist(), size), percent)
+            a.append(ids[first:last])
+            b.append(ids[first:last][found])
         a, b = np.concatenate(a), np.concatenate(b)
-        return pd.DataFrame({"a": a[a != b], "b": b[a != b]})
+        return pa.table({"a": a[a != b], "b": b[a != b]})
     return links
 
 
+def confirmed(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """(a, b): links that connect the similar documents of each group and part of `members` (group, part, doc_id).
+
+    Parts are of bounded size; small ones share a task.
+    """
+    members = small.sized(members, "compared")
+    tasks = members.count() // BLOCK + 1
+    return docs.join(members, "doc_id").groupBy(
+        F.pmod(F.xxhash64("group", "part"), F.lit(tasks)).alias("task")
+    ).applyInArrow(_links(size, percent), "a long, b long")
+
+
+def _stars(pairs: DataFrame) -> DataFrame:
+    """(group, part, doc_id): each document `b` with those that are to be compared with it, in parts."""
+    sizes = pairs.groupBy("b").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    spread = pairs.join(small.sized(sizes, "stars"), "b").select(
+        F.col("b").alias("group"), F.pmod(F.xxhash64("a"), "parts").alias("part"), F.col("a").alias("doc_id"))
+    return spread.union(sizes.select("b", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)), "b"))
+
+
+def _rest(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """(group, part, doc_id) for the lists that `groups` (node, component) does not connect.
+
+    Documents outside a list's largest component meet all others of the list, in
+    blocks. Lists of two are settled, and lists of the same documents count once.
+    """
+    placed = workspace.materialize(entries.where("docs > 2").join(
+        groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "run", "doc_id", F.coalesce("component", "doc_id").alias("component")), entries.sparkSession, "placed-entries")
+    held = placed.groupBy("run", "component").agg(
+        F.count("*").alias("docs"), F.min("doc_id").alias("least"), F.bit_xor(F.xxhash64("doc_id")).alias("all"))
+    most = F.max(F.struct("docs", "component")).alias("most")
+    unconnected = held.groupBy("run").agg(
+        most, F.sum("docs").alias("docs"), F.min("least").alias("least"), F.bit_xor("all").alias("all")
+    ).where("docs > most.docs").groupBy("most", "docs", "least", "all").agg(F.min("run").alias("run"))
+    blocks = [F.ceil(n / BLOCK) for n in (F.col("most.docs"), F.col("docs") - F.col("most.docs"))]
+    listed = placed.join(small.sized(unconnected.select(
+        "run", F.col("most.component").alias("main"), blocks[0].alias("inside"), blocks[1].alias("outside")), "unconnected"), "run")
+
+    def numbers(count: str) -> Column:
+        return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+
+    # Part (i, j) holds block i of the documents outside, and either block j inside or, after those, block j outside.
+    width, own = F.col("inside") + F.col("outside"), F.xxhash64("doc_id")
+    i, j = F.pmod(own, "outside"), F.pmod(own, "inside")
+    others = F.filter(numbers("outside"), lambda other: other != i)
+    parts = F.when(F.col("component") == F.col("main"), F.transform(numbers("outside"), lambda i: i * width + j)).otherwise(
+        F.concat(F.transform(numbers("inside"), lambda j: i * width + j), F.transform(
+            others, lambda other: F.least(i, other) * width + F.col("inside") + F.greatest(i, other))))
+    return listed.select(F.col("run").alias("group"), F.explode(parts).alias("part"), "doc_id")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of `docs` (doc_id, text).
 
     Documents whose sets of `size`-word shingles have a Jaccard similarity of
     `percent` or more are linked, and connected ones form a component, named by its
-    smallest id, which is kept. Documents without words and rows without an id
-    are linked with nothing. Rows that repeat an id count as one document.
+    smallest id, which is kept. Documents without words are linked with nothing. A row
+    without an id joins the group of an equal document. Rows that repeat an id count as one document. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     spark = docs.sparkSession
     workspace.ship_library(spark)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = workspace.materialize(docs.mapInPandas(_sketch_rows(size), SET_ROWS), spark, "sketches")
+    # Some run of three agrees only if less than a third of the union differs.
+    sketches = workspace.materialize(docs.mapInArrow(_sketch_rows(size, 3 if percent > 66 else 1), SET_ROWS), spark, "sketches")
     classes = sketches.where("doc_id is not null and n_shingles > 0").groupBy("digest").agg(
-        F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("first"))
-    classes = workspace.materialize(classes.select("digest", "first.*"), spark, "sketch-classes")
-
-    clusters = components(candidates(classes, percent / 100))
-    clusters = clusters.join(clusters.groupBy("component").agg(F.count("*").alias("docs")), "component")
-    members = small.sized(clusters.select(
-        F.col("node").alias("doc_id"), F.col("component").alias("cluster"),
-        F.ceil(F.col("docs") / BLOCK).alias("blocks")), "clusters")
-    part = F.pmod(F.xxhash64("doc_id"), "blocks")
-    # Every two blocks of a cluster meet; small clusters share a group.
-    pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(
-        F.least(part, other).alias("i"), F.greatest(part, other).alias("j")))
-    bundles = max(1, members.count() // BLOCK)
-    bundle = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(bundles))).otherwise(F.col("cluster"))
-    links = docs.join(members, "doc_id").withColumn("pair", F.explode(pairs)).groupBy(
-        bundle.alias("bundle"), "blocks", "pair").applyInPandas(_links(size, percent), "a long, b long")
-
-    groups = components(links)
-    named = classes.select("digest", F.col("doc_id").alias("node")).join(groups, "node", "left").select(
-        "digest", F.coalesce("component", "node").alias("component"))
+        F.min_by(F.struct("doc_id", "sketch", "runs"), "doc_id").alias("first"), F.count("*").alias("docs"))
+    classes = workspace.materialize(classes.select("digest", "docs", "first.*"), spark, "sketch-classes")
+
+    runs_of = classes.select("doc_id", F.explode("runs").alias("run"))
+    lists = runs_of.groupBy("run").agg(F.min("doc_id").alias("first"), F.count("*").alias("docs")).where("docs > 1")
+    entries = workspace.materialize(runs_of.join(small.sized(lists, "inverted-lists"), "run"), spark, "list-entries")
+    pairs = workspace.materialize(first_candidates(entries, classes, percent / 100), spark, "first-candidates")
+    links = workspace.materialize(confirmed(docs, _stars(pairs), size, percent), spark, "first-links")
+    rest = confirmed(docs, _rest(entries, components(links)), size, percent)
+    groups = components(links.union(rest))
+
+    # Classes of one document that is linked with no other need no entry.
+    named = classes.join(groups, groups["node"] == classes["doc_id"], "left").where(
+        "docs > 1 or component is not null").select("digest", F.coalesce("component", "doc_id").alias("component"))
     component = F.coalesce("component", "doc_id")
-    return sketches.join(named, "digest", "left").select(
+    return sketches.join(small.sized(named, "near-copies"), "digest", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 

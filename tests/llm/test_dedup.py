@@ -81,6 +81,37 @@ def test_blocks_of_a_large_group_are_joined(spark, monkeypatch):
     assert {r.component_id for r in near_dedup.near_duplicates(docs).collect()} == {0}
 
 
+def test_a_chain_of_small_changes_is_one_group(spark, monkeypatch):
+    """Only neighbours in the chain are similar; the first document is like few of its lists."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 7)
+    words = [f"w{i}" for i in range(60)]
+    texts = {i: " ".join(words[:2 * i] + [f"n{j}" for j in range(2 * i, 60)]) for i in range(30)}
+    texts |= {100 + i: " ".join(words[:20] + [f"n{i}x{j}" for j in range(12)]) for i in range(20)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs, size=2).collect()}
+    assert got == _groups(texts, 2)
+
+
+def test_few_words_make_few_candidates(spark):
+    """Unrelated texts of a small vocabulary share most word pairs, but hardly any run of them."""
+    rng = random.Random(2)
+    texts = [(i, " ".join(f"w{rng.randrange(60)}" for _ in range(100))) for i in range(1500)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    sets = near_dedup.shingle_sets([t for _, t in texts], 2)
+    shared = len(sets[0]) + sum(len(s) for s in sets[1:]) - len(set().union(*map(set, sets)))
+    runs = [near_dedup.runs(s, 3) for s in sets]
+    assert shared > 100_000 and sum(map(len, runs)) - len(set().union(*map(set, runs))) < 1000
+    assert all(r.kept for r in near_dedup.near_duplicates(docs, size=2).collect())
+
+
+def test_large_ids_beside_missing_ones(spark):
+    """Ids above 2**53 keep their last digits next to rows without an id."""
+    big, text = 9007199254740993, "some words that are the same in both of these texts"
+    docs = spark.createDataFrame([(big, text), (big + 1, f"{text} again"), (None, text)], "doc_id long, text string")
+    assert {(r.doc_id, r.component_id) for r in near_dedup.near_duplicates(docs.coalesce(1), size=1).collect()} == {
+        (big, big), (big + 1, big), (None, big)}
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 60), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in components(edges).collect()}
