@@ -56,7 +56,7 @@ def ngram_buckets(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
     """Bucket of the n-gram at each character, by n-gram size, and where each text starts.
 
     Texts are lower-cased, and each run of other characters than letters counts
-    as one space. Two zeros follow each text, so that no n-gram joins letters of two texts.
+    as one space. Two zeros follow each text while n-grams are made, so that none joins letters of two texts.
     """
     joined = "\0\0".join([*(t.lower() for t in texts), ""])
     raw = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -66,13 +66,14 @@ def ngram_buckets(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
     ends = np.cumsum([len(t.lower()) + 2 for t in texts])
     keep[ends - 1] = keep[ends - 2] = True
     chars[ends - 1] = chars[ends - 2] = 0
-    starts = np.concatenate([[0], np.cumsum(keep)[ends - 1][:-1]])
+    starts = np.concatenate([[0], np.cumsum(keep)[ends - 1][:-1]]) - 2 * np.arange(len(texts))
     chars = chars[keep]
+    inside = chars != 0  # n-grams that start after a text would reach into the next one
     found, gram = [], np.zeros(len(chars), np.uint32)
     for size in SIZES:
         gram = gram * np.uint32(0x01000193)
         gram[: len(chars) - size + 1] += chars[size - 1 :]
-        found.append((gram * np.uint32(0x9E3779B1) >> np.uint32(16)).astype(np.intp))
+        found.append((gram * np.uint32(0x9E3779B1) >> np.uint32(16)).astype(np.intp)[inside])
     return found, starts
 
 
