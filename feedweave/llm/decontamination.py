@@ -186,8 +186,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.3, shared: fl
     order, or the part `reworded` together with the item's last words. An item over
     64 words is searched in parts of 64, of which one is enough; its last words are
     looked for where its end would be. The best stretch is returned. Benchmarks are
-    small tables and are held by every task. Items and documents without words, and
-    items without an id, have no leaks.
+    small tables and are held by every task. Items and documents without words or
+    without an id, have no leaks.
     """
     spark = docs.sparkSession
     workspace.ship_library(spark)
@@ -202,7 +202,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.3, shared: fl
             parts.append((r["item_id"], short[first:last], short[max(a, b - ANSWER) : b].tolist(), b - last))
     if not parts:
         return spark.createDataFrame([], LEAKS)
-    words = workspace.materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
+    words = workspace.materialize(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInPandas(
         _word_rows, "doc_id long, words binary"), spark, "words")
     weight = _inverse_frequency(words)
     basis = (weight[:, None] ** 2 * _latent_space(words, [p[1] for p in parts], weight)).astype(np.float32)

@@ -33,7 +33,7 @@ TEMPLATES = {
                "[either] version 3 [of the license] [or at your option any later version]",
     "mit": "under the [terms of the] mit license",
 }
-ROWS = "doc_id long, n_words long, found array<struct<label: string, base: boolean, start: long, end: long>>"
+ROWS = "doc_id string, n_words long, found array<struct<label: string, base: boolean, start: long, end: long>>"
 
 
 class Automaton(NamedTuple):
@@ -125,7 +125,9 @@ def license_notices(docs: DataFrame) -> DataFrame:
     Words are runs of letters, digits and non-ASCII characters. Null and empty texts have no words.
     """
     workspace.ship_library(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(_rows, ROWS)
+    # As text, ids beside missing ones keep all their digits in pandas.
+    found = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(_rows, ROWS)
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,7 +137,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         if out:
             out.close()
 
-    rows = known.select("page_id", "url", "html", "key", "first_id", revisit.alias("revisit"))
+    # As text, ids beside missing ones keep all their digits in pandas.
+    ids = [F.col(c).cast("string").alias(c) for c in ("page_id", "first_id")]
+    rows = known.select(*ids, "url", "html", "key", revisit.alias("revisit"))
     return workspace.materialize(rows.mapInPandas(write, CAPTURES), spark, "captures")
 
 
@@ -239,7 +241,7 @@ def read_records(captures: DataFrame, folder: str, payload: bool = False) -> Dat
                     files, name = _open(f"{folder}/{file}")
                     opened, source = file, files.open_input_file(name)
                 rows.append(parse_record(gzip.decompress(source.read_at(size, offset))))
-            frame = pd.DataFrame(rows, columns=names)
+            frame = pd.DataFrame(rows, columns=names, dtype=object)
             yield frame.astype({"page_id": "Int64", "refers_to": "Int64"})
 
     order = ["file", "offset"]

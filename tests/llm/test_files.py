@@ -42,6 +42,15 @@ def test_archives_round_trip(spark):
     assert {r.page_id for r in warc.read_records(one, folder).collect()} == {5, 8}
 
 
+def test_revisits_refer_to_large_ids_exactly(spark):
+    big, html = 9007199254740993, "<p>the same page</p>" * 10
+    pages = spark.createDataFrame([(big, "http://a.example.com/", html), (big + 4, "http://b.example.com/", html),
+                                   (None, "http://c.example.com/", "x")], "page_id long, url string, html string")
+    folder = workspace.run_folder(spark, "warc")
+    records = warc.read_records(warc.write_archives(pages.coalesce(1), folder), folder).collect()
+    assert {(r.page_id, r.refers_to) for r in records} == {(big, None), (big + 4, big), (None, None)}
+
+
 def test_blocks_that_can_hold_a_key():
     directory = [["b", 0, 1], ["d", 1, 1], ["d", 2, 1], ["f", 3, 1]]
     assert [[b[1] for b in warc.blocks_of(directory, k)] for k in "abcdeg"] == [[], [0], [0], [0, 1, 2], [2], [3]]
