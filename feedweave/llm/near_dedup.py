@@ -202,21 +202,19 @@ def _stars(pairs: DataFrame) -> DataFrame:
 def _rest(entries: DataFrame, groups: DataFrame) -> DataFrame:
     """(group, part, doc_id) for the lists that `groups` (node, component) does not connect.
 
-    Documents outside a list's largest component meet all others of the list, in
-    blocks. Lists of two are settled, and lists of the same documents count once.
+    Lists with the same largest component are handled together: their documents
+    outside it meet all others of these lists, in blocks. Lists of two are settled.
     """
     placed = workspace.materialize(entries.where("docs > 2").join(
         groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "run", "doc_id", F.coalesce("component", "doc_id").alias("component")), entries.sparkSession, "placed-entries")
-    held = placed.groupBy("run", "component").agg(
-        F.count("*").alias("docs"), F.min("doc_id").alias("least"), F.bit_xor(F.xxhash64("doc_id")).alias("all"))
-    most = F.max(F.struct("docs", "component")).alias("most")
-    unconnected = held.groupBy("run").agg(
-        most, F.sum("docs").alias("docs"), F.min("least").alias("least"), F.bit_xor("all").alias("all")
-    ).where("docs > most.docs").groupBy("most", "docs", "least", "all").agg(F.min("run").alias("run"))
-    blocks = [F.ceil(n / BLOCK) for n in (F.col("most.docs"), F.col("docs") - F.col("most.docs"))]
-    listed = placed.join(small.sized(unconnected.select(
-        "run", F.col("most.component").alias("main"), blocks[0].alias("inside"), blocks[1].alias("outside")), "unconnected"), "run")
+    unconnected = placed.groupBy("run", "component").count().groupBy("run").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components")
+    ).where("components > 1").select("run", "main")
+    listed = workspace.materialize(placed.join(small.sized(unconnected, "unconnected"), "run").select(
+        "main", "doc_id", (F.col("component") != F.col("main")).alias("apart")).distinct(), entries.sparkSession, "unconnected-entries")
+    sizes = listed.groupBy("main").agg(
+        F.ceil(F.count_if(~F.col("apart")) / BLOCK).alias("inside"), F.ceil(F.count_if("apart") / BLOCK).alias("outside"))
 
     def numbers(count: str) -> Column:
         return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
@@ -225,10 +223,12 @@ def _rest(entries: DataFrame, groups: DataFrame) -> DataFrame:
     width, own = F.col("inside") + F.col("outside"), F.xxhash64("doc_id")
     i, j = F.pmod(own, "outside"), F.pmod(own, "inside")
     others = F.filter(numbers("outside"), lambda other: other != i)
-    parts = F.when(F.col("component") == F.col("main"), F.transform(numbers("outside"), lambda i: i * width + j)).otherwise(
-        F.concat(F.transform(numbers("inside"), lambda j: i * width + j), F.transform(
-            others, lambda other: F.least(i, other) * width + F.col("inside") + F.greatest(i, other))))
-    return listed.select(F.col("run").alias("group"), F.explode(parts).alias("part"), "doc_id")
+    parts = F.when(F.col("apart"), F.concat(
+        F.transform(numbers("inside"), lambda block: i * width + block),
+        F.transform(others, lambda other: F.least(i, other) * width + F.col("inside") + F.greatest(i, other)),
+    )).otherwise(F.transform(numbers("outside"), lambda block: block * width + j))
+    return listed.join(small.sized(sizes, "unconnected-sizes"), "main").select(
+        F.col("main").alias("group"), F.explode(parts).alias("part"), "doc_id")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
