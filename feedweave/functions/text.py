@@ -146,9 +146,14 @@ def json_field(json, key: str) -> Column:
     return F.coalesce(F.get_json_object(j, f"$.{key}"), F.get_json_object(j, f"$[0].{key}"))
 
 
+def trimmed(text) -> Column:
+    """Text without leading and trailing spaces, tabs, carriage returns and line feeds."""
+    return F.btrim(_col(text), F.lit(" \t\r\n"))
+
+
 def is_integer_text(text) -> Column:
     """An optional sign and decimal digits only."""
-    return _col(text).rlike("^[+-]?[0-9]+$")
+    return _col(text).rlike(r"^[+-]?[0-9]+\z")
 
 
 def to_int(text) -> Column:

@@ -140,7 +140,8 @@ def article_body(p: Column, normalize: bool = True) -> tuple[Column, Column]:
 
 
 def _image_title(name: Column) -> Column:
-    return F.when(F.instr(name, ".") > 0, before(name, ".")).otherwise(name)
+    """The name up to its first dot; empty for a name without one."""
+    return before(name, ".")
 
 
 def _nitf_images(p: Column, with_guid: bool, normalize: bool) -> Column:

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedweave import workspace
-from feedweave.functions.text import is_success, to_long
-from feedweave.operators import changes, delivery, routing
+from feedweave.functions import xml as X
+from feedweave.functions.text import content_hash, is_success, to_long, trimmed
+from feedweave.operators import changes, delivery, formats, routing
 from feedweave.plans.context import Deployment
 from feedweave.plans.delivery import ORDER, DeliveryFlow
 from feedweave.plans.ledger import successful_uploads
@@ -93,7 +94,7 @@ def pointer_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     in_order = Window.partitionBy("pointer_key").orderBy(*ARRIVAL)
     numbered = s.gated_pointers.select(
         "pointer_key", *ITEM_KEY, F.col("prev_value").alias("old_token"), "token", changed.alias("changed"),
-        F.coalesce(F.trim("link"), F.lit("")).alias("link"), F.sum(changed.cast("int")).over(in_order).alias("change_no"),
+        F.coalesce(trimmed("link"), F.lit("")).alias("link"), F.sum(changed.cast("int")).over(in_order).alias("change_no"),
     ).filter("change_no > 0")
     numbered = workspace.materialize(numbered, spark, "pointer-arrivals")
     repeats = numbered.groupBy("pointer_key", "change_no").agg((F.count("*") - 1).alias("repeats"))
@@ -117,7 +118,7 @@ class _ListedStories(StoryFlow):
 
     @cached_property
     def loaded(self) -> tuple[DataFrame, DataFrame]:
-        items = self.pointer_items.select(*ITEM_KEY, F.trim("doc.enclosure").alias("link"))
+        items = self.pointer_items.select(*ITEM_KEY, trimmed("doc.enclosure").alias("link"))
         joined = items.join(self.pages, items.link == self.pages.url, "left")
         errors = error_rows(
             joined.filter("body is null"), "pointer",
@@ -141,3 +142,46 @@ def site_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing.groupBy("delivered_key").agg(
         first.alias("first"), F.sort_array(F.collect_set("cat_id")).alias("categories")
     ).select("delivered_key", "first.*", "categories")
+
+
+def outdated_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts that a site holds in an older version than its feeds list now, with the update each needs.
+
+    The post ledger says which version every site has, so a site that missed an
+    update gets it, and a version older than the site's own is never sent. Publishers
+    checked by `content` compare the MD5 of the post's content, those checked by
+    `sequence` the sequence number; one that is not an integer is an error row.
+    """
+    s = _ListedStories(_LatestPolls(spark, data_dir))
+    f = DeliveryFlow(s, sendable=True)
+    ledger = f.post_ledger.select(
+        "delivered_key", "post_id", F.col("md5").alias("stored_md5"), F.col("sequence").alias("stored_sequence"))
+    listed = workspace.materialize(f.deliverable.join(ledger, "delivered_key").select(
+        "delivered_key", *ITEM_KEY, "subscriber_key", "api_url", "feed_type", "update_check_type", "content_key",
+        "post_id", "stored_md5", "stored_sequence"), spark, "listed-posts")
+
+    # A document is read once, however many sites hold it.
+    docs = s.document_text().join(listed.select(*ITEM_KEY, "feed_type").distinct(), ITEM_KEY).select(
+        *ITEM_KEY, "feed_type", X.read_doc(F.col("xml")).alias("doc"), X.read_post(F.col("xml")).alias("p"))
+    post = formats.dispatch(F.col("feed_type"), formats.POST_MAPPINGS, F.col("doc"), F.col("p"))
+    current = workspace.materialize(docs.withColumn("post", post).select(
+        *ITEM_KEY, content_hash("post.content").alias("md5"), F.col("post.sequence").alias("sequence")), spark, "current-versions")
+
+    rows = listed.join(current, ITEM_KEY)
+    last = rows.groupBy("delivered_key").agg(F.max_by(
+        F.struct(*[c for c in rows.columns if c != "delivered_key"]),
+        F.struct("sequence", "poll_ts", "feed_id", "pos", "subscriber_key")).alias("last")).select("delivered_key", "last.*")
+    by_content = F.col("update_check_type") == "content"
+    append_errors(
+        error_rows(last.filter(~by_content & F.col("sequence").isNull()), "deliver", F.lit("sequence is not an integer"),
+                   feed_key=F.col("feed_id"), poll_ts=F.col("poll_ts"), content_key=F.col("content_key"),
+                   delivered_key=F.col("delivered_key")),
+        spark,
+    )
+    outdated = F.when(by_content, ~F.col("md5").eqNullSafe(F.col("stored_md5"))).otherwise(
+        F.col("sequence").isNotNull() & F.coalesce(F.col("sequence") > F.col("stored_sequence"), F.lit(True)))
+    return workspace.materialize(last.filter(outdated).select(
+        "delivered_key", "post_id", F.concat("api_url", F.lit("posts/"), F.col("post_id").cast("string")).alias("endpoint"),
+        F.when(by_content, F.col("stored_md5")).otherwise(F.col("stored_sequence").cast("string")).alias("stored"),
+        F.when(by_content, F.col("md5")).otherwise(F.col("sequence").cast("string")).alias("current"),
+        "subscriber_key", *ITEM_KEY), spark, "post-updates")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweave import workspace
+from feedweave.functions import paths
 from feedweave.functions import xml as X
 from feedweave.functions.text import clean_text as ns
 from feedweave.functions.text import content_hash as md5
@@ -140,17 +141,58 @@ def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.select("feed_id", "poll_ts", "pos", ns(raw).alias("ns"))
 
 
-def xml_field(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text of the first sequence element of each AP item; unparseable items are error rows."""
-    items = Deployment(spark, data_dir).items.filter(F.col("feed_type") == "AP")
-    parsed = items.select("feed_id", "poll_ts", "pos", X.read_doc(F.col("item")).alias("d"))
-    parsed = workspace.materialize(parsed, spark, "ap-items")
+SEQUENCE_PATH = f"//{{{X.APNM}}}ManagementSequenceNumber"
+
+
+def xml_field(spark: SparkSession, data_dir: str, path: str = SEQUENCE_PATH, feed_type: str = "AP") -> DataFrame:
+    """What `path` finds in each item of a feed type, by default an AP item's sequence number.
+
+    Items that do not parse become error rows.
+    """
+    paths.compile_path(path)
+    items = Deployment(spark, data_dir).items.filter(F.col("feed_type") == feed_type)
+    found = _read(items.withColumn("paths", F.array(F.lit(path))), spark, "xml_field")
+    return found.select("feed_id", "poll_ts", "pos", F.col("values")[0].alias("seq"))
+
+
+def _read(items: DataFrame, spark: SparkSession, stage: str) -> DataFrame:
+    """`items` with the values at their `paths`; items that do not parse become error rows."""
+    read = items.withColumn("read", paths.read_paths(F.col("item"), F.col("paths"))).drop("item", "src")
+    read = workspace.materialize(read, spark, "path-values")
+    append_errors(
+        error_rows(read.filter("read.error is not null"), stage, F.col("read.error"),
+                   feed_key=F.col("feed_id"), poll_ts=F.col("poll_ts")),
+        spark,
+    )
+    return read.filter("read.error is null").withColumn("values", F.col("read.values"))
+
+
+def mapped_fields(spark: SparkSession, data_dir: str, mapping: DataFrame) -> DataFrame:
+    """The fields that `mapping` (feedType, field, path) names, read from every feed item.
+
+    The mapping is data: a new format or field is a new row. Each item is read once
+    for all fields of its feed type. Fields that an item lacks are empty. Mapping rows
+    without a valid path, and items of feed types without a mapping, become error rows.
+    """
+    rows = workspace.materialize(mapping.withColumn("valid", paths.is_path(F.col("path"))), spark, "mapping")
+    append_errors(
+        error_rows(rows.filter("not valid"), "mapping", F.concat_ws(" ", F.lit("no path for"), "feedType", "field", "path")),
+        spark,
+    )
+    fields = rows.filter("valid").groupBy(F.col("feedType").alias("feed_type")).agg(
+        F.sort_array(F.collect_set(F.struct("field", "path"))).alias("fields"))
+    items = Deployment(spark, data_dir).items.select("feed_id", "poll_ts", "pos", "feed_type", "item")
+    items = items.join(fields, "feed_type", "left")
     append_errors(
-        error_rows(parsed.filter(F.col("d.error").isNotNull()), "xml_field", F.col("d.error"),
+        error_rows(items.filter("fields is null"), "mapping",
+                   F.concat(F.lit("no mapping for feed type "), F.coalesce("feed_type", F.lit("<absent>"))),
                    feed_key=F.col("feed_id"), poll_ts=F.col("poll_ts")),
         spark,
     )
-    return parsed.filter(F.col("d.error").isNull()).select("feed_id", "poll_ts", "pos", F.col("d.any_seq").alias("seq"))
+    found = _read(items.filter("fields is not null").withColumn("paths", F.col("fields.path")), spark, "mapping")
+    pairs = F.explode(F.arrays_zip(F.col("fields.field").alias("field"), F.col("values").alias("value")))
+    return found.select("feed_id", "poll_ts", "pos", pairs.alias("f")).select(
+        "feed_id", "poll_ts", "pos", "f.field", F.coalesce("f.value", F.lit("")).alias("value"))
 
 
 # Reference SQL (DuckDB): MD5 of every distinct poll body.

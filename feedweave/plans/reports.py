@@ -45,40 +45,27 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and step: requests, attempts, retries, final successes and failures.
 
-    A request is a (delivered_key, step, endpoint); its outcome is the final
-    response (highest attempt, then time, then log id). A response logged
-    twice counts once.
+    Every first attempt is a request, since a post's images share one endpoint, and
+    only a failed request is tried again. A response logged twice counts once.
     """
     log = Deployment(spark, data_dir).table("delivery_log")
-    attempts = log.dropDuplicates(["delivered_key", "step", "endpoint", "attempt", "code", "sent_ts"])
-    per_request = attempts.groupBy("site", "delivered_key", "step", "endpoint").agg(
-        F.count("*").alias("attempts"),
-        F.max_by(F.col("code"), F.struct("attempt", "sent_ts", "log_id")).alias("final_code"),
-    )
-    return per_request.groupBy("site", "step").agg(
-        F.count("*").alias("requests"),
-        F.sum("attempts").alias("attempts"),
-        F.sum(F.when(F.col("attempts") > 1, 1).otherwise(0)).alias("retried"),
-        F.sum(F.when(is_success(F.col("final_code")), 1).otherwise(0)).alias("succeeded"),
-        F.sum(F.when(~is_success(F.col("final_code")), 1).otherwise(0)).alias("failed"),
-    ).withColumn("success_rate", F.round(F.col("succeeded") / F.col("requests"), 4))
+    attempts = log.dropDuplicates([c for c in log.columns if c != "log_id"])
+    retried, succeeded = F.count_if(F.col("attempt") > 1), F.count_if(is_success(F.col("code")))
+    return attempts.groupBy("site", "step").agg(
+        (F.count("*") - retried).alias("requests"), F.count("*").alias("attempts"), retried.alias("retried"),
+        succeeded.alias("succeeded"),
+    ).withColumn("failed", F.col("requests") - F.col("succeeded")).withColumn(
+        "success_rate", F.round(F.col("succeeded") / F.nullif("requests", F.lit(0)), 4))
 
 
-# Reference SQL (DuckDB): per site and step, request outcomes from the final responses.
+# Reference SQL (DuckDB): per site and step, requests and their outcomes.
 DELIVERY_HEALTH_SQL = r"""
-WITH attempts AS (
-  SELECT DISTINCT ON (delivered_key, step, endpoint, attempt, code, sent_ts) *
-  FROM delivery_log),
-per_request AS (
-  SELECT site, delivered_key, step, endpoint, count(*) AS attempts,
-         arg_max(code, (attempt, sent_ts, log_id)) AS final_code
+WITH attempts AS (SELECT DISTINCT * EXCLUDE (log_id) FROM delivery_log),
+counts AS (
+  SELECT site, step, count(*) FILTER (attempt = 1) AS requests, count(*) AS attempts,
+         count(*) FILTER (attempt > 1) AS retried, count(*) FILTER (code BETWEEN 200 AND 299) AS succeeded
   FROM attempts GROUP BY ALL)
-SELECT site, step, count(*) AS requests, sum(attempts) AS attempts,
-       sum(CASE WHEN attempts > 1 THEN 1 ELSE 0 END) AS retried,
-       sum(CASE WHEN final_code BETWEEN 200 AND 299 THEN 1 ELSE 0 END) AS succeeded,
-       sum(CASE WHEN final_code BETWEEN 200 AND 299 THEN 0 ELSE 1 END) AS failed,
-       round(sum(CASE WHEN final_code BETWEEN 200 AND 299 THEN 1 ELSE 0 END) / count(*), 4) AS success_rate
-FROM per_request GROUP BY ALL
+SELECT *, requests - succeeded AS failed, round(succeeded / requests, 4) AS success_rate FROM counts
 """
 
 

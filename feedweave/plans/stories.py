@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedweave import workspace
 from feedweave.functions import xml as X
-from feedweave.functions.text import build_keys, content_hash, is_success, slugify, to_int
+from feedweave.functions.text import build_keys, content_hash, is_success, slugify, to_int, trimmed
 from feedweave.operators import changes, formats, routing
 from feedweave.plans.context import Deployment
 from feedweave.plans.ingest import rewritten
@@ -102,7 +102,7 @@ class StoryFlow:
     def links(self) -> DataFrame:
         """Every distinct enclosure link of MultiPhase items, trimmed, resolved to its page."""
         links = (
-            self.pointer_items.select(F.trim(F.col("doc.enclosure")).alias("link"))
+            self.pointer_items.select(trimmed("doc.enclosure").alias("link"))
             .filter(F.col("link").isNotNull() & (F.col("link") != ""))
             .distinct()
         )
@@ -113,7 +113,7 @@ class StoryFlow:
     @cached_property
     def loaded(self) -> tuple[DataFrame, DataFrame]:
         """Passing pointers with their linked document; a link without a usable page is an error row."""
-        p = self.passing_pointers.withColumn("link", F.trim(F.col("link")))
+        p = self.passing_pointers.withColumn("link", trimmed("link"))
         joined = p.join(self.pages, p.link == self.pages.url, "left")
         good = joined.filter(F.col("body").isNotNull()).select(
             *ITEM_KEY, "pointer_key", "token", "title", "link", "body"
@@ -129,7 +129,7 @@ class StoryFlow:
         """Field-level upsert of content state with the pointer fields of passing pointers."""
         updates = self.passing_pointers.select(
             F.col("pointer_key").alias("content_key"), *ARRIVAL,
-            F.col("token").alias("update_token"), "title", F.trim(F.col("link")).alias("source_url"),
+            F.col("token").alias("update_token"), "title", trimmed("link").alias("source_url"),
         )
         return upsert_fields(self.content_state, updates, "content_key", ARRIVAL,
                              ["update_token", "title", "source_url"])

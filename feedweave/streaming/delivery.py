@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,7 +138,8 @@ def live_syndicate_stream(
             return
         if not store.committed("requests", batch_id):
             publishers = Deployment(spark, data_dir).publishers
-            landed = os.path.join(landing_dir, f"batch={batch_id:09d}")
+            # A replayed batch fetches again, into a folder of its own.
+            landed = os.path.join(landing_dir, f"batch={batch_id:09d}-{uuid.uuid4().hex[:12]}")
             feed_fetch(publishers, transport).write.mode("errorifexists").parquet(landed)
             polls = spark.read.schema(schemas.FEED_POLLS).parquet(landed)
             syndicate(spark, data_dir, polls=polls, store=store, batch_id=batch_id)
