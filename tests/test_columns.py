@@ -96,5 +96,10 @@ def test_content_hash(spark):
 def test_to_int(spark):
     assert one(spark, text.to_int, "+12") == 12
     assert one(spark, text.to_int, " 12") is None
+    assert one(spark, text.to_int, "12\n") is None
     assert one(spark, text.to_int, "4.0") is None
     assert one(spark, text.to_int, "99999999999") is None
+
+
+def test_trimmed(spark):
+    assert one(spark, text.trimmed, "\t\n a b \r\n") == "a b"

@@ -119,3 +119,8 @@ def test_register_format_plugs_in_by_name(spark):
         assert "Wire2_Story" in formats.known_mappings()
     finally:
         del formats.STORY_MAPPINGS["Wire2"]
+
+
+def test_an_image_name_without_a_dot_gives_no_title(spark):
+    names = spark.createDataFrame([("a.b.jpg",), ("plain",), ("",)], "name string")
+    assert [r[0] for r in names.select(formats._image_title(names.name)).collect()] == ["a", "", ""]
