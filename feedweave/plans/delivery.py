@@ -329,7 +329,7 @@ def media_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     Uploads go to `{api_url}media/` for images not yet in the image ledger.
     For logged successful uploads, the post's first upload becomes its
     featured image unless that was already set, and every upload whose media
-    details were not set gets its author, title, date, caption and post.
+    details were not set gets its title and post.
     """
     f = dflow(spark, data_dir)
     uploads = f.uploads().join(f.creates.select("delivered_key", "api_url"), "delivered_key").select(
@@ -339,7 +339,12 @@ def media_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     log = f.d.table("delivery_log")
     finals = delivery.classify(delivery.final_responses(log))
-    up = finals.filter((F.col("step") == "upload_media") & F.col("ok")).withColumn("media_id", F.col("id"))
+    # A post's images share one endpoint: every successful response is an upload of its own.
+    uploaded = delivery.classify(log.filter(F.col("step") == "upload_media")).filter(F.col("ok") & F.col("id").isNotNull())
+    up = uploaded.withColumnRenamed("id", "media_id").groupBy("delivered_key", "media_id").agg(
+        F.min("sent_ts").alias("sent_ts"), F.min("log_id").alias("log_id"), F.first("endpoint").alias("endpoint"))
+    names = f.d.table("image_ledger").select(
+        "delivered_key", F.col("media_id").cast("string").alias("media_id"), F.col("name").alias("image")).distinct()
     featured_done = finals.filter((F.col("step") == "set_featured") & F.col("ok")).select("delivered_key").distinct()
     media_done = finals.filter((F.col("step") == "update_media") & F.col("ok")).select(
         "delivered_key", F.regexp_extract("endpoint", r"media/([0-9]+)$", 1).alias("media_id")
@@ -351,9 +356,10 @@ def media_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("location").alias("endpoint"),
         F.to_json(F.struct(F.col("media_id").cast("bigint").alias("featured_media"))).alias("body"),
     )
-    details = up.join(media_done, ["delivered_key", "media_id"], "left_anti").join(posts, "delivered_key").select(
+    details = up.join(media_done, ["delivered_key", "media_id"], "left_anti").join(
+        names, ["delivered_key", "media_id"], "left").join(posts, "delivered_key").select(
         "delivered_key", F.lit("update_media").alias("step"), F.lit("POST").alias("method"),
         F.regexp_replace(F.col("endpoint"), "media/$", F.concat(F.lit("media/"), F.col("media_id"))).alias("endpoint"),
-        F.to_json(F.struct(F.col("title"), F.col("post_id").alias("post"))).alias("body"),
+        F.to_json(F.struct(F.coalesce("image", "title").alias("title"), F.col("post_id").alias("post"))).alias("body"),
     )
     return uploads.unionByName(featured).unionByName(details)
