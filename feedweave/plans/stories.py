@@ -37,6 +37,17 @@ def best_pages(pages: DataFrame) -> DataFrame:
     ).select("url", F.col("page.fetch_ts").alias("fetched_at"), F.col("page.body").alias("body"))
 
 
+def pointer_fields(read_items: DataFrame, *keep: str) -> DataFrame:
+    """Fields of AP and APV pointers from items read to `doc`, with their pointer_key; others are left out."""
+    p = read_items.filter(F.col("feed_type").isin(*formats.POINTER_MAPPINGS))
+    mapped = formats.dispatch(F.col("feed_type"), formats.POINTER_MAPPINGS, F.col("doc"))
+    p = p.select(*ITEM_KEY, *keep, "feed_type", "source_type", mapped.alias("m"))
+    return p.select(
+        *ITEM_KEY, *keep, "feed_type", "source_type",
+        *[F.col(f"m.{c}").alias(c) for c in ("guid", "title", "token", "link", "subjects")],
+    ).withColumn("pointer_key", build_keys(F.lit("content"), "source_type", "guid"))
+
+
 class StoryFlow:
     """The story stage of one run over a deployment's tables."""
 
@@ -58,13 +69,7 @@ class StoryFlow:
     @cached_property
     def pointers(self) -> DataFrame:
         """AP and APV pointers: guid, title, token, link, subjects and pointer_key."""
-        p = self.pointer_items.filter(F.col("feed_type").isin(*formats.POINTER_MAPPINGS))
-        mapped = formats.dispatch(F.col("feed_type"), formats.POINTER_MAPPINGS, F.col("doc"))
-        p = p.select(*ITEM_KEY, "feed_type", "source_type", mapped.alias("m"))
-        return p.select(
-            *ITEM_KEY, "feed_type", "source_type",
-            *[F.col(f"m.{c}").alias(c) for c in ("guid", "title", "token", "link", "subjects")],
-        ).withColumn("pointer_key", build_keys(F.lit("content"), "source_type", "guid"))
+        return pointer_fields(self.pointer_items)
 
     @cached_property
     def tokened(self) -> DataFrame:
