@@ -78,7 +78,12 @@ class StoryFlow:
 
     @cached_property
     def content_state(self) -> DataFrame:
-        """Stored content records of every key this run saw (pointer or story); the base of its upserts."""
+        """Stored content records of every key this run saw (pointer or story); the base of its upserts.
+
+        Without a state store that is the whole table, and no document is read for its key.
+        """
+        if self.d.state is None:
+            return self.d.table("content_state")
         keys = self.tokened.select(F.col("pointer_key").alias("content_key")).unionByName(
             self.keyed.select("content_key")
         )
