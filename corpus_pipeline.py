@@ -15,26 +15,40 @@ from feedweave.llm import decontamination, language, mixing, near_dedup, small,
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose text is clearly in one of the known languages."""
+    """Keep documents whose text is clearly in one of the known languages.
+
+    Texts that are null or have no letters go. If no document names its language,
+    there is nothing to judge by, and all stay.
+    """
     model = language.train(language.training_rows(docs))
+    if not model.languages:
+        return docs
     return docs.where(language.identify(spark, model, "text")["score"] >= 0.5)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, by five-word shingles."""
+    """Keep one document of each group of near-duplicates, by five-word shingles: that with the smallest id.
+
+    Documents without words or without an id stay.
+    """
     groups = near_dedup.near_duplicates(docs)
     return _without(docs, groups.where("not kept").select("doc_id"), "near-copies")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item; those without a text or an id stay."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return _without(docs, decontamination.leaks(docs, benchmark).select("doc_id"), "leaks")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in the order of the mix; the rows of the written table keep it."""
-    return mixing.mix(docs).orderBy("mix.slot", "mix.seat").drop("mix")
+    """Put the documents in the order of the mix; the rows of the written table keep it.
+
+    All documents and columns stay, also a column that is itself called `mix`.
+    """
+    own = {"mix": "_own_mix"}
+    placed = mixing.mix(docs.withColumnsRenamed(own)).orderBy("mix.slot", "mix.seat").drop("mix")
+    return placed.withColumnsRenamed({new: old for old, new in own.items()})
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
