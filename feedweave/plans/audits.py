@@ -15,7 +15,7 @@ from feedweave.operators import changes, delivery, formats, routing
 from feedweave.plans.context import Deployment
 from feedweave.plans.delivery import ORDER, DeliveryFlow
 from feedweave.plans.ledger import successful_uploads
-from feedweave.plans.stories import ARRIVAL, ITEM_KEY, StoryFlow, flow
+from feedweave.plans.stories import ARRIVAL, ITEM_KEY, ListedStories, flow
 from feedweave.sources.errors import append_errors, error_rows, union_errors
 
 
@@ -113,27 +113,9 @@ class _LatestPolls(Deployment):
         return self.split.items.join(latest, ["feed_id", "poll_ts"], "left_semi")
 
 
-class _ListedStories(StoryFlow):
-    """Every story that the items list; stored hashes and tokens play no part."""
-
-    @cached_property
-    def loaded(self) -> tuple[DataFrame, DataFrame]:
-        items = self.pointer_items.select(*ITEM_KEY, trimmed("doc.enclosure").alias("link"))
-        joined = items.join(self.pages, items.link == self.pages.url, "left")
-        errors = error_rows(
-            joined.filter("body is null"), "pointer",
-            F.concat(F.lit("no usable page for link "), F.coalesce("link", F.lit("<none>"))),
-            feed_key=F.col("feed_id"), poll_ts=F.col("poll_ts"))
-        return joined.filter("body is not null").select(*ITEM_KEY, "body"), errors
-
-    @cached_property
-    def changed(self) -> DataFrame:
-        return self.keyed.filter("guid != ''").withColumn("status", F.lit(changes.NEW))
-
-
 def site_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that a site never received though a feed lists their stories now, and where to create them."""
-    s = _ListedStories(_LatestPolls(spark, data_dir))
+    s = ListedStories(_LatestPolls(spark, data_dir))
     f = DeliveryFlow(s, sendable=True)
     append_errors(union_errors(s.loaded[1], s.story_errors(), s.guid_errors()), spark)
     missing = f.deliverable.join(f.post_ledger, "delivered_key", "left_anti")
@@ -152,7 +134,7 @@ def outdated_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     checked by `content` compare the MD5 of the post's content, those checked by
     `sequence` the sequence number; one that is not an integer is an error row.
     """
-    s = _ListedStories(_LatestPolls(spark, data_dir))
+    s = ListedStories(_LatestPolls(spark, data_dir))
     f = DeliveryFlow(s, sendable=True)
     ledger = f.post_ledger.select(
         "delivered_key", "post_id", F.col("md5").alias("stored_md5"), F.col("sequence").alias("stored_sequence"))
@@ -185,3 +167,18 @@ def outdated_posts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(by_content, F.col("stored_md5")).otherwise(F.col("stored_sequence").cast("string")).alias("stored"),
         F.when(by_content, F.col("md5")).otherwise(F.col("sequence").cast("string")).alias("current"),
         "subscriber_key", *ITEM_KEY), spark, "post-updates")
+
+
+def repeated_wire_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wire stories that a site would get as several new posts, because an edit changed their guid.
+
+    A pointer keeps its key through all edits of its story. `keep` is the post of the newest version.
+    """
+    s = flow(spark, data_dir)
+    f = DeliveryFlow(s, sendable=True)
+    creates = f.status.filter("action = 'create'").select(*ITEM_KEY, "name", "subscriber_key", "delivered_key")
+    posts = creates.join(s.pointers.select(*ITEM_KEY, "pointer_key"), ITEM_KEY)
+    in_order = F.sort_array(F.collect_list(F.struct(*ORDER, "delivered_key")))
+    return posts.groupBy(F.col("name").alias("site"), "pointer_key").agg(
+        F.count("*").alias("posts"), in_order["delivered_key"].alias("delivered_keys")
+    ).filter("posts > 1").withColumn("keep", F.element_at("delivered_keys", -1))

@@ -123,21 +123,21 @@ def normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.filter(known).select("feed_id", "poll_ts", "pos", "stage", "mapping")
 
 
-# Title element of an item per feed type.
-TITLE_FIELD = {"RSS": "title", "AP": "atom_title", "APV": "atom_title", "GenericXML": "headline", "Migration": "heading"}
+def item_title(feed_type: F.Column, doc: F.Column) -> F.Column:
+    """The text of a read item's title element, '' without one."""
+    return F.coalesce(
+        F.when(feed_type == "RSS", doc["title"])
+        .when(feed_type.isin("AP", "APV"), doc["atom_title"])
+        .when(feed_type == "GenericXML", doc["headline"])
+        .when(feed_type == "Migration", doc["heading"]),
+        F.lit(""),
+    )
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """White-space-normalized title of every item."""
     items = Deployment(spark, data_dir).items
-    d = X.read_doc(F.col("item"))
-    raw = F.coalesce(
-        F.when(F.col("feed_type").isin("RSS"), d["title"])
-        .when(F.col("feed_type").isin("AP", "APV"), d["atom_title"])
-        .when(F.col("feed_type") == "GenericXML", d["headline"])
-        .when(F.col("feed_type") == "Migration", d["heading"]),
-        F.lit(""),
-    )
+    raw = item_title(F.col("feed_type"), X.read_doc(F.col("item")))
     return items.select("feed_id", "poll_ts", "pos", ns(raw).alias("ns"))
 
 
