@@ -1,7 +1,11 @@
 """The feed splitter: exact item source text, namespaces, nesting, odd bodies."""
 
+import gc
 import xml.etree.ElementTree as ET
 
+import pandas as pd
+
+from feedweave.functions import xml as X
 from feedweave.functions.xml import split_items, standalone
 
 ATOM = "http://www.w3.org/2005/Atom"
@@ -61,3 +65,22 @@ def test_leading_bom_blank_lines_and_early_doctype_are_ignored():
 
 def test_no_items():
     assert split_items("<rss><channel/></rss>", "item", None) == (None, [])
+
+
+def test_a_body_is_freed_as_soon_as_it_is_split():
+    gc.disable()
+    try:
+        X.split_items("<rss><item>a</item></rss>", "item", None)
+        X.split_items("<rss><item>a</rss>", "item", None)
+        assert not [o for o in gc.get_objects() if isinstance(o, X._Split)]
+    finally:
+        gc.enable()
+
+
+def test_rows_of_many_large_polls_are_passed_on_in_parts():
+    body = "<rss>" + "<item>" + "x" * (X.SPLIT_CHARS // 4) + "</item></rss>"
+    polls = pd.DataFrame([("f", pd.Timestamp(i), None, 200, body, True, "item", None, False) for i in range(10)], columns=[
+        "feed_id", "poll_ts", "landed_ts", "status", "body", "has_publisher", "item_element", "item_namespace", "reverse"])
+    frames = list(X.split_polls(iter([polls])))
+    assert max(f["src"].dropna().str.len().sum() for f in frames) < 2 * X.SPLIT_CHARS
+    assert pd.concat(frames)["poll_ts"].tolist() == polls["poll_ts"].tolist()
