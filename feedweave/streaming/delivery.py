@@ -14,7 +14,7 @@ from feedweave.operators import delivery
 from feedweave.plans.batch import syndicate
 from feedweave.plans.context import tune
 from feedweave.sources.state import StateStore
-from feedweave.streaming.feeds import poll_stream, run_stream
+from feedweave.streaming.feeds import landed, poll_stream, run_stream
 from feedweave.streaming.output import BatchOutput
 
 FINAL_ORDER = ["attempt", "sent_ts", "log_id"]
@@ -58,7 +58,8 @@ def ledger_from_finals(finals: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def delivery_outcomes_stream(
-    spark: SparkSession, data_dir: str, landing_dir: str, out_dir: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, data_dir: str, landing_dir: str, out_dir: str, checkpoint: str, available_now: bool = True,
+    max_files: int | None = 1,
 ):
     """Keep the post ledger current from delivery log rows as they land.
 
@@ -67,7 +68,7 @@ def delivery_outcomes_stream(
     the post ledger is rebuilt from the finals and the stored ledger.
     """
     tune(spark)
-    log = spark.readStream.schema(schemas.DELIVERY_LOG).option("maxFilesPerTrigger", 1).parquet(landing_dir)
+    log = landed(spark, schemas.DELIVERY_LOG, landing_dir, max_files)
     finals = final_create_stream(log)
     store = StateStore(spark, os.path.join(out_dir, "state"), seed_dir=data_dir)
     keys = ["delivered_key", "endpoint"]
@@ -89,7 +90,7 @@ def delivery_outcomes_stream(
 
 def syndicate_stream(
     spark: SparkSession, data_dir: str, landing_dir: str, out_dir: str, checkpoint: str,
-    available_now: bool = True,
+    available_now: bool = True, max_files: int | None = 1,
 ):
     """The whole pass per micro-batch of landed polls, with state carried in versioned tables.
 
@@ -111,7 +112,7 @@ def syndicate_stream(
         # Publish exactly the requests committed with this batch's state.
         out.write(batch_id, {"requests": store.version_rows("requests", batch_id)})
 
-    return run_stream(poll_stream(spark, landing_dir).writeStream.foreachBatch(batch), checkpoint, available_now)
+    return run_stream(poll_stream(spark, landing_dir, max_files).writeStream.foreachBatch(batch), checkpoint, available_now)
 
 
 def live_syndicate_stream(
@@ -139,9 +140,9 @@ def live_syndicate_stream(
         if not store.committed("requests", batch_id):
             publishers = Deployment(spark, data_dir).publishers
             # A replayed batch fetches again, into a folder of its own.
-            landed = os.path.join(landing_dir, f"batch={batch_id:09d}-{uuid.uuid4().hex[:12]}")
-            feed_fetch(publishers, transport).write.mode("errorifexists").parquet(landed)
-            polls = spark.read.schema(schemas.FEED_POLLS).parquet(landed)
+            folder = os.path.join(landing_dir, f"batch={batch_id:09d}-{uuid.uuid4().hex[:12]}")
+            feed_fetch(publishers, transport).write.mode("errorifexists").parquet(folder)
+            polls = spark.read.schema(schemas.FEED_POLLS).parquet(folder)
             syndicate(spark, data_dir, polls=polls, store=store, batch_id=batch_id)
         out.write(batch_id, {"requests": store.version_rows("requests", batch_id)})
 

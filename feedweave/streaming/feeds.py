@@ -34,14 +34,19 @@ from feedweave.sources.tables import read_table
 from feedweave.streaming.output import BatchOutput
 
 
-def poll_stream(spark: SparkSession, landing_dir: str, max_files: int = 1) -> DataFrame:
+def landed(spark: SparkSession, schema: T.StructType, landing_dir: str, max_files: int | None) -> DataFrame:
+    """Rows of the Parquet files landing in `landing_dir`.
+
+    A micro-batch takes the `max_files` oldest new files, or with None all new ones: then
+    rows that land together may be spread over many files, which many tasks write and read.
+    """
+    files = spark.readStream.schema(schema)
+    return (files.option("maxFilesPerTrigger", max_files) if max_files else files).parquet(landing_dir)
+
+
+def poll_stream(spark: SparkSession, landing_dir: str, max_files: int | None = 1) -> DataFrame:
     """Feed polls landing in `landing_dir`, deduplicated across the whole stream."""
-    polls = (
-        spark.readStream.schema(schemas.FEED_POLLS)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(landing_dir)
-    )
-    return polls.dropDuplicates(["feed_id", "poll_ts"])
+    return landed(spark, schemas.FEED_POLLS, landing_dir, max_files).dropDuplicates(["feed_id", "poll_ts"])
 
 
 def run_stream(query_writer, checkpoint: str, available_now: bool):
@@ -55,7 +60,8 @@ def run_stream(query_writer, checkpoint: str, available_now: bool):
 
 
 def feed_items_stream(
-    spark: SparkSession, data_dir: str, landing_dir: str, out_dir: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, data_dir: str, landing_dir: str, out_dir: str, checkpoint: str, available_now: bool = True,
+    max_files: int | None = 1,
 ):
     """Split landed polls into ordered items; error rows for rejected polls.
 
@@ -79,7 +85,7 @@ def feed_items_stream(
         })
         rows.unpersist()
 
-    return run_stream(poll_stream(spark, landing_dir).writeStream.foreachBatch(batch), checkpoint, available_now)
+    return run_stream(poll_stream(spark, landing_dir, max_files).writeStream.foreachBatch(batch), checkpoint, available_now)
 
 
 # ---------------------------------------------------------------------------
@@ -121,11 +127,12 @@ def valid_poll_stream(spark: SparkSession, data_dir: str, polls: DataFrame) -> D
 
 
 def changes_stream(
-    spark: SparkSession, data_dir: str, landing_dir: str, out_dir: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, data_dir: str, landing_dir: str, out_dir: str, checkpoint: str, available_now: bool = True,
+    max_files: int | None = 1,
 ):
     """New and changed feeds judged as polls land, against state kept for the stream's whole life."""
     tune(spark)
-    polls = poll_stream(spark, landing_dir)
+    polls = poll_stream(spark, landing_dir, max_files)
     valid = valid_poll_stream(spark, data_dir, polls)
     stored = read_table(spark, data_dir, "feed_state").select(
         F.col("feed_key").alias("feed_id"), F.col("md5").alias("stored")
@@ -180,11 +187,12 @@ def _judge_sequence(key, frames: Iterator[pd.DataFrame], state: GroupState) -> I
 
 
 def sequence_stream(
-    spark: SparkSession, data_dir: str, landing_dir: str, out_dir: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, data_dir: str, landing_dir: str, out_dir: str, checkpoint: str, available_now: bool = True,
+    max_files: int | None = 1,
 ):
     """AP inline story versions judged by sequence as polls land; bad sequences are error rows."""
     tune(spark)
-    polls = poll_stream(spark, landing_dir)
+    polls = poll_stream(spark, landing_dir, max_files)
     registry = read_table(spark, data_dir, "registry")
     publishers, _ = scan_publishers(registry)
     split = ingest.split_polls(polls, publishers, dedupe=False)
