@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from feedweave import workspace
 from feedweave.sources.state import StateStore, upsert_fields
 
 
@@ -42,3 +43,11 @@ def test_field_level_upsert(spark):
     )
     out = rows(upsert_fields(state, updates, "content_key", ["o"], ["title"]))
     assert out == [("k1", "a", "new-late"), ("k2", "b", "t2"), ("k3", None, "fresh")]
+
+
+def test_written_tables_take_little_space(spark):
+    # Made-up texts that differ, as feed items do.
+    texts = spark.range(2000).select(F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(50)), lambda i: F.hex(F.xxhash64("id", i)))).alias("t"))
+    table = workspace.materialize(texts, spark, "texts")
+    stored = table.select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("n")).distinct()
+    assert stored.agg(F.sum("n")).first()[0] < 0.7 * texts.agg(F.sum(F.length("t"))).first()[0]
