@@ -23,8 +23,10 @@ from feedweave import workspace
 from feedweave.llm import small
 
 END_ID = 0
-#: Words whose ids a task remembers; beyond that it starts anew.
-REMEMBERED = 1_000_000
+#: Words whose ids a task remembers, none with more than LONGEST characters. The first ones hold most of the frequent
+#: words, so they stay until as many others have passed; then it starts anew.
+REMEMBERED = 650_000
+LONGEST = 64
 FILE_ROWS = "doc_id long, before long, n_tokens long, tokens array<int>"
 
 #: Texts where white space stands on both sides of a space are encoded whole: a token may hold all of it.
@@ -46,8 +48,8 @@ class WordIds(dict):
     """Word -> the token ids of a space and the word, as little-endian 32-bit integers.
 
     For byte-level BPE tokenizers without a normalizer. Their tokens never reach
-    over the space before a word or from letters to punctuation, so a word has
-    the same ids in every text and is encoded once. Special tokens spelled out
+    over the space before a word, from letters to punctuation or from a line break to letters, so
+    a word has the same ids in every text and is encoded once. Special tokens spelled out
     in a text are plain text.
     """
 
@@ -56,27 +58,48 @@ class WordIds(dict):
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
         self.split, self.model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
-        self.spelling, self.marks = Spelling(self.split), {}
+        self.spelling, self.marks, self.openings = Spelling(self.split), {"": b""}, {}
+        self.passed = 0
 
     def ids(self, text: str) -> bytes:
-        return self.join(part for part, _ in self.split(text))
-
-    def join(self, parts) -> bytes:
-        return array.array("I", [t.id for part in parts for t in self.model.tokenize(part)]).tobytes()
+        return b"".join([self.piece(part) for part, _ in self.split(text)])
+
+    def piece(self, spelt: str) -> bytes:
+        return array.array("I", [t.id for t in self.model.tokenize(spelt)]).tobytes()
+
+    def opening(self, word: str) -> bytes:
+        """Token ids of a word that starts a text or a line, with no space before it."""
+        ids = self.openings.get(word)
+        if ids is None:
+            ids = self.piece(word.translate(self.spelling)) if word.isalpha() else self.ids(word)
+            if len(word) <= LONGEST and len(self.openings) < REMEMBERED // 4:
+                self.openings[word] = ids
+        return ids
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        full = len(self) + len(self.openings) >= REMEMBERED
+        self.passed += full
+        if self.passed > REMEMBERED:
             self.clear()
-        letters = word.rstrip(".,;:!?")
-        if not letters.isalpha():
-            ids = self.ids(" " + word)
-        elif letters == word:
-            ids = self.join([(" " + word).translate(self.spelling)])
+            self.openings.clear()
+            self.passed, full = 0, False
+        if word.isalpha():
+            ids = self.piece((" " + word).translate(self.spelling))
         else:
-            # Put together anew each time, so that the memory holds each word once.
-            marks = word[len(letters):]
-            return self[letters] + (self.marks.get(marks) or self.marks.setdefault(marks, self.ids(marks)))
-        self[word] = ids
+            lines = word.split("\n")
+            letters = [line.rstrip(".,;:!?") for line in lines]
+            if all(map(str.isalpha, letters)):
+                # Put together anew each time, so that the memory holds each word once.
+                parts = [self[letters[0]]]
+                for i, line in enumerate(lines):
+                    marks = line[len(letters[i]):] + "\n" * (i + 1 < len(lines))
+                    if marks not in self.marks:
+                        self.marks[marks] = self.ids(marks)
+                    parts += [self.opening(letters[i]) if i else b"", self.marks[marks]]
+                return b"".join(parts)
+            ids = self.ids(" " + word)
+        if not full and len(word) <= LONGEST:
+            self[word] = ids
         return ids
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,13 +121,14 @@ class WordIds(dict):
         codes[starts] = len(ids) + np.arange(len(texts))
         for i, text in zip(joining.tolist(), whole):
             firsts[i] = text
-        ids += [*map(self.ids, firsts), array.array("I", [END_ID]).tobytes()]
+        ids += [*map(self.opening, firsts), array.array("I", [END_ID]).tobytes()]
         codes = np.insert(codes, np.append(starts[1:], len(codes)), len(ids) - 1)
 
         sizes = np.array([len(x) // 4 for x in ids], np.int64)
         counts = sizes[codes]
-        shift = np.cumsum(sizes)[codes] - np.cumsum(counts)
-        tokens = np.frombuffer(b"".join(ids), np.int32)[np.repeat(shift, counts) + np.arange(counts.sum())]
+        places = np.repeat(np.cumsum(sizes)[codes] - np.cumsum(counts), counts)
+        places += np.arange(len(places))
+        tokens = np.frombuffer(b"".join(ids), np.int32)[places]
         return tokens, np.add.reduceat(counts, starts + np.arange(len(starts)))
 
 

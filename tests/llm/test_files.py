@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from feedweave import workspace
@@ -25,6 +26,27 @@ def test_tokens_are_those_of_the_tokenizer(spark, odd_docs):
     assert tokens.where("doc_id = 3").count() == 1
 
 
+def test_words_at_line_starts_are_encoded_once():
+    # Made-up texts with line breaks between, before and after words.
+    texts = ["Els.\nThon is.\nThon, a\nb", "Thon", "Thon.\n\nEls", "\nThon \nEls\n is", "is.\r\nThon 's\n's", "é!\nÉ?!\nx1\n2", "", "a" * 99 + "\nb"]
+    known = token_files.WordIds(token_files.tokenizer_file())
+    tokenizer = Tokenizer.from_str(token_files.tokenizer_file())
+    want = [tokenizer.encode(t, add_special_tokens=False).ids + [0] for t in texts]
+    for _ in range(2):
+        tokens, counts = known.encode(pa.array(texts))
+        assert (tokens.tolist(), counts.tolist()) == (sum(want, []), [*map(len, want)])
+    assert "is" in known and "is.\nThon," not in known and "a" * 99 not in known
+
+
+def test_words_beyond_those_remembered(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 8)
+    texts = [f"{a}b\n{a}c {a}d, {b}e" for a in "abcdefgh" for b in "xyz"]
+    known, tokenizer = token_files.WordIds(token_files.tokenizer_file()), Tokenizer.from_str(token_files.tokenizer_file())
+    for text in texts:
+        assert known.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [0]
+        assert len(known) <= 9 and len(known.openings) <= 2
+
+
 def test_archives_round_trip(spark):
     long = "<p>é</p>" * 30
     rows = [(5, "http://b.example.com/x?q=1#top", long), (3, "https://a.example.com/", long), (7, None, long), (8, "http://b.example.com/x?q=1", "short"),
