@@ -156,6 +156,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, order: list[st
     """
     spark = docs.sparkSession
     workspace.ship_library(spark)
+    workspace.limit_batches(spark)
     shared = spark.sparkContext.broadcast(tokenizer_json)
 
     def encode(batches):

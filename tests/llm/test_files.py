@@ -47,6 +47,18 @@ def test_words_beyond_those_remembered(monkeypatch):
         assert len(known) <= 9 and len(known.openings) <= 2
 
 
+def test_token_files_are_written_in_small_batches(spark, odd_docs):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key, None)
+    try:
+        for own, want in [(None, 8 << 20), (1 << 20, 1 << 20)]:
+            spark.conf.unset(key) if own is None else spark.conf.set(key, str(own))
+            token_files.write_tokens(odd_docs, workspace.run_folder(spark, "tokens"), token_files.tokenizer_file(), ["doc_id"])
+            assert int(spark.conf.get(key)) == want
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
 def test_archives_round_trip(spark):
     long = "<p>é</p>" * 30
     rows = [(5, "http://b.example.com/x?q=1#top", long), (3, "https://a.example.com/", long), (7, None, long), (8, "http://b.example.com/x?q=1", "short"),
