@@ -12,6 +12,7 @@ import array
 import os
 import zlib
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +68,15 @@ class WordIds(dict):
     def piece(self, spelt: str) -> bytes:
         return array.array("I", [t.id for t in self.model.tokenize(spelt)]).tobytes()
 
+    def marked(self, marks: str) -> bytes:
+        """Token ids of the punctuation and line break that end a word."""
+        ids = self.marks.get(marks)
+        if ids is None:
+            ids = self.ids(marks)
+            if len(marks) <= LONGEST and len(self.marks) < REMEMBERED // 16:
+                self.marks[marks] = ids
+        return ids
+
     def opening(self, word: str) -> bytes:
         """Token ids of a word that starts a text or a line, with no space before it."""
         ids = self.openings.get(word)
@@ -77,6 +87,10 @@ class WordIds(dict):
         return ids
 
     def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(punctuation)
+        if letters != word and letters.isalpha():
+            # Put together anew each time, so that the memory holds each word once.
+            return self[letters] + self.marked(word[len(letters):])
         full = len(self) + len(self.openings) >= REMEMBERED
         self.passed += full
         if self.passed > REMEMBERED:
@@ -84,18 +98,16 @@ class WordIds(dict):
             self.openings.clear()
             self.passed, full = 0, False
         if word.isalpha():
-            ids = self.piece((" " + word).translate(self.spelling))
+            # ASCII letters are spelled as themselves.
+            ids = self.piece(self.spelling[ord(" ")] + (word if word.isascii() else word.translate(self.spelling)))
         else:
             lines = word.split("\n")
-            letters = [line.rstrip(".,;:!?") for line in lines]
+            letters = [line.rstrip(punctuation) for line in lines]
             if all(map(str.isalpha, letters)):
-                # Put together anew each time, so that the memory holds each word once.
                 parts = [self[letters[0]]]
                 for i, line in enumerate(lines):
                     marks = line[len(letters[i]):] + "\n" * (i + 1 < len(lines))
-                    if marks not in self.marks:
-                        self.marks[marks] = self.ids(marks)
-                    parts += [self.opening(letters[i]) if i else b"", self.marks[marks]]
+                    parts += [self.opening(letters[i]) if i else b"", self.marked(marks)]
                 return b"".join(parts)
             ids = self.ids(" " + word)
         if not full and len(word) <= LONGEST:
@@ -115,7 +127,7 @@ class WordIds(dict):
         words = pc.split_pattern(texts, " ")
         coded = words.flatten().dictionary_encode()
         codes, starts = coded.indices.to_numpy().astype(np.int64), words.offsets.to_numpy()[:-1] - words.offsets[0].as_py()
-        known = coded.dictionary.to_pylist()
+        known = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # several times faster than to_pylist
         firsts = [known[c] for c in codes[starts]]
         ids = [self[w] for w in known]
         codes[starts] = len(ids) + np.arange(len(texts))

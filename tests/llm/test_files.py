@@ -38,6 +38,15 @@ def test_words_at_line_starts_are_encoded_once():
     assert "is" in known and "is.\nThon," not in known and "a" * 99 not in known
 
 
+def test_words_are_remembered_without_their_closing_punctuation():
+    # Made-up texts whose words end in all kinds of punctuation.
+    texts = ["Els&&& Els,*** Els's Els' s", "Els.$$$\nThon's%%%\nThon'", "'' Els'\ns --- é&&& x1### 's", "<a> (Els) $$$\n\nEls%%%\n"]
+    known, tokenizer = token_files.WordIds(token_files.tokenizer_file()), Tokenizer.from_str(token_files.tokenizer_file())
+    for text in texts:
+        assert known.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [0]
+    assert {"Els", "é"} <= known.keys() and not {"Els&&&", "Els,***", "é&&&"} & known.keys()
+
+
 def test_words_beyond_those_remembered(monkeypatch):
     monkeypatch.setattr(token_files, "REMEMBERED", 8)
     texts = [f"{a}b\n{a}c {a}d, {b}e" for a in "abcdefgh" for b in "xyz"]
