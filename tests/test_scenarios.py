@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedweave import schemas
 from feedweave.plans import audits, batch, config, delivery, feeds, ingest, stories
+from feedweave.plans.context import Deployment
 from feedweave.sources.state import StateStore
 from feedweave.sources.transport import Response, Transport
 
@@ -115,6 +116,27 @@ def test_malformed_and_unknown_publisher_are_error_rows(spark, deployment):
     assert errs == {("parse", "news"), ("publisher", "gone")}
 
 
+def test_polls_and_stories_of_one_busy_feed_are_shared_by_tasks(spark, deployment):
+    """Also where joins are not adapted at run time, as in stream batches, and the registry counts as large."""
+    polls = spark.createDataFrame(
+        [("news", T0 + dt.timedelta(minutes=i), T0, 200, rss([item(f"busy-{i}")])) for i in range(40)],
+        "feed_id string, poll_ts timestamp, landed_ts timestamp, status int, body string")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.files.maxPartitionBytes": "1m"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        flow = stories.StoryFlow(Deployment(spark, deployment, polls=polls))
+        for table in (flow.d.split.rows,):
+            # Each task writes a file of its own.
+            rows = [r["count"] for r in table.groupBy(F.input_file_name()).count().collect()]
+            assert sum(rows) == 40 and max(rows) < 20
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_unknown_format_is_an_error_row(spark, deployment):
     mappings = ingest.normalize(spark, deployment)
     assert mappings.filter(F.col("feed_id") == "podcast").count() == 0
