@@ -26,7 +26,7 @@ def import_archives(spark: SparkSession, data_dir: str, folder: str, piece_chars
     """
     publishers = Deployment(spark, data_dir).publishers.select("feed_id", "feed_type")
     items, unfinished = read_archives(spark, folder, piece_chars)
-    read = items.join(publishers, "feed_id", "left").withColumn("doc", X.read_doc(F.col("item")))
+    read = items.join(F.broadcast(publishers), "feed_id", "left").withColumn("doc", X.read_doc(F.col("item")))
     read = workspace.materialize(read.select(
         "feed_id", "item_no", "item", clean_text(item_title(F.col("feed_type"), F.col("doc"))).alias("title"),
         F.col("doc.error").alias("error")), spark, "archive-items")

@@ -197,7 +197,8 @@ def sequence_stream(
     publishers, _ = scan_publishers(registry)
     split = ingest.split_polls(polls, publishers, dedupe=False)
     items = split.items.join(
-        publishers.select("feed_id", "feed_type", "phase_type", "source_type", "item_element", "item_out_root"),
+        F.broadcast(publishers.select(
+            "feed_id", "feed_type", "phase_type", "source_type", "item_element", "item_out_root")),
         "feed_id",
     ).filter((F.col("feed_type") == "AP") & (routing.route_phase("phase_type") == "inline"))
     tag = F.concat(F.lit("<"), F.col("item_element"), F.lit(">"))

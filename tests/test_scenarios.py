@@ -128,7 +128,7 @@ def test_polls_and_stories_of_one_busy_feed_are_shared_by_tasks(spark, deploymen
         for k, v in settings.items():
             spark.conf.set(k, v)
         flow = stories.StoryFlow(Deployment(spark, deployment, polls=polls))
-        for table in (flow.d.split.rows,):
+        for table in (flow.d.split.rows, flow.parsed):
             # Each task writes a file of its own.
             rows = [r["count"] for r in table.groupBy(F.input_file_name()).count().collect()]
             assert sum(rows) == 40 and max(rows) < 20
